@@ -380,3 +380,11 @@ def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sync_state(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     store = _stream(spark, folder, "stream_sync_state", after_batch=streaming.sync_state_snapshots(now))
     return store.snapshot("gold_data")
+
+
+# Flagship
+
+
+def latest_prices_from_responses(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
+    t = _tables(spark, folder)
+    return ingest.latest_prices_from_responses(t.api_responses, t.stock_registry, t.price_history, now)

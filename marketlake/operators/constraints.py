@@ -101,3 +101,40 @@ def constraint_violations(
         ),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB statement of the audit, over the input tables.
+
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH dup AS (
+  SELECT 'stock_registry' AS table_name, 'duplicate_key' AS rule,
+         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) n FROM stock_registry WHERE stock_id IS NOT NULL GROUP BY stock_id HAVING count(*) > 1)) AS violations
+  UNION ALL SELECT 'stock_registry', 'duplicate_ticker',
+         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) n FROM stock_registry WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) > 1))
+  UNION ALL SELECT 'stock_registry', 'null_required',
+         (SELECT count(*) FROM stock_registry WHERE stock_id IS NULL OR ticker IS NULL OR company_name IS NULL)
+  UNION ALL SELECT 'stock_registry', 'too_long',
+         (SELECT count(*) FROM stock_registry WHERE length(ticker) > 10 OR length(company_name) > 255)
+  UNION ALL SELECT 'price_history', 'duplicate_key',
+         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) n FROM price_history WHERE stock_id IS NOT NULL AND price_date IS NOT NULL GROUP BY stock_id, price_date HAVING count(*) > 1))
+  UNION ALL SELECT 'price_history', 'null_required',
+         (SELECT count(*) FROM price_history WHERE stock_id IS NULL OR price_date IS NULL OR open_price IS NULL OR high_price IS NULL OR low_price IS NULL OR close_price IS NULL OR volume IS NULL)
+  UNION ALL SELECT 'price_history', 'orphan',
+         (SELECT count(*) FROM price_history p WHERE NOT EXISTS (SELECT 1 FROM stock_registry s WHERE s.stock_id = p.stock_id))
+  UNION ALL SELECT 'balance_history', 'duplicate_key',
+         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) n FROM balance_history WHERE stock_id IS NOT NULL AND fiscal_date_ending IS NOT NULL AND period_type IS NOT NULL GROUP BY stock_id, fiscal_date_ending, period_type HAVING count(*) > 1))
+  UNION ALL SELECT 'balance_history', 'null_required',
+         (SELECT count(*) FROM balance_history WHERE stock_id IS NULL OR fiscal_date_ending IS NULL OR period_type IS NULL)
+  UNION ALL SELECT 'balance_history', 'too_long',
+         (SELECT count(*) FROM balance_history WHERE length(period_type) > 20 OR length(reported_currency) > 10)
+  UNION ALL SELECT 'balance_history', 'orphan',
+         (SELECT count(*) FROM balance_history b WHERE NOT EXISTS (SELECT 1 FROM stock_registry s WHERE s.stock_id = b.stock_id))
+  UNION ALL SELECT 'api_responses', 'duplicate_key',
+         (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) n FROM api_responses WHERE response_id IS NOT NULL GROUP BY response_id HAVING count(*) > 1))
+  UNION ALL SELECT 'api_responses', 'null_required',
+         (SELECT count(*) FROM api_responses WHERE response_id IS NULL OR api_called IS NULL OR ticker IS NULL OR response_json IS NULL)
+  UNION ALL SELECT 'api_responses', 'too_long',
+         (SELECT count(*) FROM api_responses WHERE length(upper(ticker)) > 10 OR length(api_called) > 50)
+)
+SELECT table_name, rule, CAST(violations AS BIGINT) AS violations FROM dup
+"""

@@ -57,3 +57,36 @@ def normalize_tickers(*raw_ticker_columns: DataFrame) -> DataFrame:
         default_company_name(ticker).alias("default_company_name"),
         ticker_fits(ticker).alias("fits"),
     )
+
+
+# DuckDB statements of the presentations above, over the input tables.
+
+NORMALIZE_TICKERS_SQL = """
+SELECT raw_ticker, upper(raw_ticker) AS ticker, upper(raw_ticker) || ' Inc' AS default_company_name,
+       length(upper(raw_ticker)) <= 10 AS fits
+FROM (SELECT ticker AS raw_ticker FROM api_responses UNION SELECT ticker FROM registry_requests)
+WHERE raw_ticker IS NOT NULL
+"""
+
+_GOLD_PRICES = """
+SELECT s.ticker, s.company_name, p.price_date, p.open_price, p.high_price, p.low_price, p.close_price, p.volume
+FROM price_history p JOIN stock_registry s ON p.stock_id = s.stock_id
+QUALIFY row_number() OVER (PARTITION BY p.stock_id ORDER BY p.price_date DESC) = 1
+"""
+
+PRICE_DISPLAY_SQL = (
+    "SELECT ticker, '$' || printf('%.2f', CAST(close_price AS DOUBLE)) AS close_display, "
+    "format('{:,}', volume) AS volume_display FROM (" + _GOLD_PRICES + ")"
+)
+
+BALANCE_DISPLAY_SQL = """
+SELECT ticker, period_type,
+       CASE WHEN coalesce(total_assets, 0) = 0 THEN '$N/A'
+            WHEN total_assets < 0 THEN '$-' || format('{:,}', -total_assets) ELSE '$' || format('{:,}', total_assets) END AS assets_display,
+       CASE WHEN coalesce(total_liabilities, 0) = 0 THEN '$N/A'
+            WHEN total_liabilities < 0 THEN '$-' || format('{:,}', -total_liabilities) ELSE '$' || format('{:,}', total_liabilities) END AS liabilities_display,
+       CASE WHEN coalesce(total_shareholder_equity, 0) = 0 THEN '$N/A'
+            WHEN total_shareholder_equity < 0 THEN '$-' || format('{:,}', -total_shareholder_equity) ELSE '$' || format('{:,}', total_shareholder_equity) END AS equity_display
+FROM balance_history b JOIN stock_registry s ON b.stock_id = s.stock_id
+QUALIFY row_number() OVER (PARTITION BY b.stock_id, b.period_type ORDER BY b.fiscal_date_ending DESC) = 1
+"""

@@ -58,3 +58,15 @@ def bronze_keys(api_responses: DataFrame) -> DataFrame:
         .select("response_id", "api_called", "ticker", "extracted_at")
         .dropDuplicates(["response_id"])
     )
+
+
+# DuckDB statement of the classification, over the input tables.
+
+CLASSIFY_PAYLOADS_SQL = """
+SELECT DISTINCT response_id, api_called,
+  CASE WHEN NOT coalesce(json_valid(response_json), false) THEN 'ERROR'
+       WHEN json_type(response_json) <> 'OBJECT' THEN 'ERROR'
+       WHEN list_has_any(json_keys(response_json), ['Error Message', 'Information', 'Note']) THEN 'ERROR'
+       ELSE 'SUCCESS' END AS status
+FROM api_responses
+"""

@@ -157,3 +157,67 @@ def deleted_ids(registry: DataFrame, tickers: list[str]) -> DataFrame:
 def without_stocks(df: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``df`` whose stock_id is not among ``ids``."""
     return df.join(ids, "stock_id", "left_anti")
+
+
+# DuckDB statements of the registry updates, over the input tables, with the
+# default clock (2024-07-01 06:00 UTC) as created_at of new stocks.
+
+_NEW_STOCK_COLUMNS = """
+       true AS should_fetch, CAST(NULL AS TIMESTAMPTZ) AS last_price_sync_at,
+       CAST(NULL AS TIMESTAMPTZ) AS last_balance_sheet_sync_at, TIMESTAMPTZ '2024-07-01 06:00:00+00' AS created_at
+"""
+
+STOCK_REGISTER_SQL = """
+WITH adds AS (
+  SELECT upper(ticker) AS ticker, company_name FROM registry_requests
+  WHERE action = 'add' AND length(upper(ticker)) <= 10
+  QUALIFY row_number() OVER (PARTITION BY upper(ticker) ORDER BY requested_at DESC, request_id DESC) = 1
+), start AS (SELECT coalesce(max(stock_id), 0) AS m FROM stock_registry)
+SELECT s.stock_id, s.ticker,
+       CASE WHEN a.ticker IS NOT NULL THEN a.company_name ELSE s.company_name END AS company_name,
+       CASE WHEN a.ticker IS NOT NULL THEN true ELSE s.should_fetch END AS should_fetch,
+       s.last_price_sync_at, s.last_balance_sheet_sync_at, s.created_at
+FROM stock_registry s LEFT JOIN adds a ON s.ticker = a.ticker
+UNION ALL
+SELECT (SELECT m FROM start) + row_number() OVER (ORDER BY a.ticker) AS stock_id, a.ticker, a.company_name,
+""" + _NEW_STOCK_COLUMNS + """
+FROM adds a WHERE a.ticker NOT IN (SELECT ticker FROM stock_registry)
+"""
+
+STOCK_UNTRACK_SQL = """
+SELECT s.stock_id, s.ticker, s.company_name,
+       CASE WHEN s.ticker IN (SELECT upper(ticker) FROM registry_requests WHERE action = 'untrack')
+            THEN false ELSE s.should_fetch END AS should_fetch,
+       s.last_price_sync_at, s.last_balance_sheet_sync_at, s.created_at
+FROM stock_registry s
+"""
+
+APPLY_REGISTRY_REQUESTS_SQL = """
+WITH req AS (
+  SELECT upper(ticker) AS ticker, action, company_name, requested_at, request_id,
+         upper(ticker) IN (SELECT ticker FROM stock_registry) AS registered
+  FROM registry_requests WHERE length(upper(ticker)) <= 10
+), first_add AS (
+  SELECT ticker, min((requested_at, request_id)) AS v FROM req WHERE action = 'add' GROUP BY ticker
+), effective AS (
+  SELECT r.* FROM req r LEFT JOIN first_add f ON r.ticker = f.ticker
+  WHERE r.action = 'add' OR r.registered OR (f.v IS NOT NULL AND (r.requested_at, r.request_id) > f.v)
+), last_effective AS (
+  SELECT ticker, action = 'add' AS tracked FROM effective
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY requested_at DESC, request_id DESC) = 1
+), last_add AS (
+  SELECT ticker, company_name FROM req WHERE action = 'add'
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY requested_at DESC, request_id DESC) = 1
+), start AS (SELECT coalesce(max(stock_id), 0) AS m FROM stock_registry)
+SELECT s.stock_id, s.ticker,
+       CASE WHEN a.ticker IS NOT NULL THEN a.company_name ELSE s.company_name END AS company_name,
+       CASE WHEN e.ticker IS NOT NULL THEN e.tracked ELSE s.should_fetch END AS should_fetch,
+       s.last_price_sync_at, s.last_balance_sheet_sync_at, s.created_at
+FROM stock_registry s LEFT JOIN last_add a ON s.ticker = a.ticker LEFT JOIN last_effective e ON s.ticker = e.ticker
+UNION ALL
+SELECT (SELECT m FROM start) + row_number() OVER (ORDER BY a.ticker) AS stock_id, a.ticker, a.company_name,
+       e.tracked AS should_fetch, CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS TIMESTAMPTZ),
+       TIMESTAMPTZ '2024-07-01 06:00:00+00'
+FROM last_add a JOIN last_effective e ON a.ticker = e.ticker
+WHERE a.ticker NOT IN (SELECT ticker FROM stock_registry)
+"""

@@ -228,3 +228,97 @@ def newest_price_payloads(api_responses: DataFrame) -> DataFrame:
     """recent_price_payloads straight from landed responses."""
     newest = newest_landed(api_responses, 3)
     return _newest_first(newest.where(F.col("api_called") == PRICES_ENDPOINT))
+
+
+# DuckDB statements of the views above, over the input tables registered
+# under their names; used to check the DataFrame versions.
+
+TRACKED_STOCKS_SQL = """
+SELECT ticker, company_name, should_fetch FROM stock_registry WHERE should_fetch
+"""
+
+STOCKS_DUE_PRICES_SQL = """
+SELECT ticker, company_name FROM stock_registry
+WHERE should_fetch AND (last_price_sync_at IS NULL
+   OR CAST(timezone('UTC', last_price_sync_at) AS DATE) < DATE '2024-07-01')
+"""
+
+STOCKS_DUE_BALANCE_SHEETS_SQL = """
+SELECT ticker, company_name FROM stock_registry
+WHERE should_fetch AND (last_balance_sheet_sync_at IS NULL
+   OR CAST(timezone('UTC', last_balance_sheet_sync_at) AS DATE) < DATE '2024-07-01')
+"""
+
+SYNC_STATUS_BOARD_SQL = """
+SELECT ticker, should_fetch,
+       coalesce(should_fetch, false) AND (last_price_sync_at IS NULL
+         OR CAST(timezone('UTC', last_price_sync_at) AS DATE) < DATE '2024-07-01') AS price_due,
+       coalesce(should_fetch, false) AND (last_balance_sheet_sync_at IS NULL
+         OR CAST(timezone('UTC', last_balance_sheet_sync_at) AS DATE) < DATE '2024-07-01') AS balance_due
+FROM stock_registry
+"""
+
+PRICES_WITH_STOCK_SQL = """
+SELECT p.*, s.ticker, s.company_name, s.should_fetch
+FROM price_history p JOIN stock_registry s ON p.stock_id = s.stock_id
+"""
+
+BALANCE_SHEETS_WITH_STOCK_SQL = """
+SELECT b.*, s.ticker, s.company_name, s.should_fetch
+FROM balance_history b JOIN stock_registry s ON b.stock_id = s.stock_id
+"""
+
+GOLD_LATEST_PRICES_SQL = """
+SELECT s.ticker, s.company_name, p.price_date, p.open_price, p.high_price, p.low_price, p.close_price, p.volume
+FROM price_history p JOIN stock_registry s ON p.stock_id = s.stock_id
+QUALIFY row_number() OVER (PARTITION BY p.stock_id ORDER BY p.price_date DESC) = 1
+"""
+
+GOLD_LATEST_BALANCE_SHEETS_SQL = """
+SELECT s.ticker, s.company_name, b.fiscal_date_ending, b.period_type, b.reported_currency,
+       b.total_assets, b.total_liabilities, b.total_shareholder_equity, b.retained_earnings, b.shares_outstanding
+FROM balance_history b JOIN stock_registry s ON b.stock_id = s.stock_id
+QUALIFY row_number() OVER (PARTITION BY b.stock_id, b.period_type ORDER BY b.fiscal_date_ending DESC) = 1
+"""
+
+GOLD_BALANCE_SHEETS_BY_PERIOD_SQL = (
+    "SELECT * FROM (" + GOLD_LATEST_BALANCE_SHEETS_SQL + ") WHERE period_type = 'Annual'"
+)
+
+RECENT_PRICES_SQL = """
+SELECT s.ticker, p.price_date, p.open_price, p.high_price, p.low_price, p.close_price, p.volume
+FROM price_history p JOIN stock_registry s ON p.stock_id = s.stock_id
+WHERE s.should_fetch
+QUALIFY row_number() OVER (PARTITION BY p.stock_id ORDER BY p.price_date DESC) <= 10
+ORDER BY s.ticker, p.price_date DESC
+"""
+
+RECENT_BALANCE_SHEETS_SQL = """
+SELECT s.ticker, b.period_type, b.fiscal_date_ending, b.reported_currency,
+       b.total_assets, b.total_liabilities, b.total_shareholder_equity
+FROM balance_history b JOIN stock_registry s ON b.stock_id = s.stock_id
+WHERE s.should_fetch AND b.period_type = 'Annual'
+QUALIFY row_number() OVER (PARTITION BY b.stock_id ORDER BY b.fiscal_date_ending DESC) <= 10
+ORDER BY s.ticker, b.fiscal_date_ending DESC
+"""
+
+PEAK_PRICE_DAYS_SQL = """
+SELECT s.ticker, p.price_date, p.high_price, p.close_price, p.volume
+FROM price_history p JOIN stock_registry s ON p.stock_id = s.stock_id
+WHERE s.should_fetch
+QUALIFY row_number() OVER (PARTITION BY p.stock_id ORDER BY p.high_price DESC, p.price_date DESC) = 1
+ORDER BY p.high_price DESC, s.ticker
+"""
+
+RECENT_SILVER_PRICES_SQL = """
+SELECT s.ticker, p.price_date, p.open_price, p.high_price, p.low_price, p.close_price, p.volume
+FROM price_history p JOIN stock_registry s ON p.stock_id = s.stock_id
+ORDER BY p.price_date DESC, s.ticker LIMIT 20
+"""
+
+RECENT_SILVER_BALANCES_SQL = """
+SELECT s.ticker, b.fiscal_date_ending, b.period_type, b.reported_currency,
+       b.total_assets, b.total_liabilities, b.total_shareholder_equity
+FROM balance_history b JOIN stock_registry s ON b.stock_id = s.stock_id
+ORDER BY b.fiscal_date_ending DESC, s.ticker, b.period_type LIMIT 20
+"""

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators import balances as bal
-from marketlake.operators import payloads, quality, registry as reg
+from marketlake.operators import payloads, quality, views
+from marketlake.operators import registry as reg
 from marketlake.operators import prices as px
-from marketlake.operators.merge import incoming_rows
+from marketlake.operators.merge import incoming_rows, merge
 from marketlake.schemas import BALANCE_ENDPOINT, BALANCE_KEY, BALANCE_VALUES, PRICE_KEY, PRICE_VALUES, PRICES_ENDPOINT
 from marketlake.store import Store
 
@@ -88,3 +89,20 @@ def ingest_balance_sheets(
     incoming = incoming_rows(valid, registry, BALANCE_KEY, BALANCE_VALUES)
     changes = store.merge_balances(incoming)
     return LoadResult(report=report, changes=changes)
+
+
+def latest_prices_from_responses(
+    responses: DataFrame, registry: DataFrame, prices: DataFrame, now: dt.datetime | None = None
+) -> DataFrame:
+    """The latest valid price of every stock once all responses are merged.
+
+    The whole path of a price load as one lazy plan, with nothing written:
+    classify, flatten, type and validate the payloads, resolve tickers (new
+    stocks created, untracked ones reactivated), merge by version into the
+    stored prices and take the newest row per stock.
+    """
+    bronze = payloads.bronze_rows(responses.where(F.col("api_called") == PRICES_ENDPOINT))
+    valid = px.valid_price_rows(px.validated_price_entries(bronze))
+    resolved = reg.stock_get_or_create(registry, valid.select("ticker"), now)
+    merged = merge(prices, incoming_rows(valid, resolved, PRICE_KEY, PRICE_VALUES), PRICE_KEY, PRICE_VALUES)
+    return views.gold_latest_prices(merged, resolved)

@@ -3,7 +3,8 @@
 Jobs compare calendar dates in UTC, so the session time zone is pinned.
 Stored state (Bronze, quarantine, registry, facts, Gold snapshots) lives in a
 shared folder: ``spark.marketlake.root`` when set, else a ``marketlake``
-folder under ``spark.checkpoint.dir``. Both must be visible to every executor.
+folder under ``spark.checkpoint.dir``, else one under the session's warehouse
+folder. Whichever is used must be visible to every executor.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 
 ROOT_CONF = "spark.marketlake.root"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -31,9 +33,7 @@ def resolve_root(spark: SparkSession) -> str:
     if not checkpoint:
         checkpoint = spark.sparkContext.getCheckpointDir()
     if not checkpoint:
-        raise RuntimeError(
-            f"set {ROOT_CONF} or {CHECKPOINT_CONF} to a folder shared by all executors"
-        )
+        checkpoint = spark.conf.get(WAREHOUSE_CONF)
     return checkpoint.rstrip("/") + "/marketlake"
 
 
