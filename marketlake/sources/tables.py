@@ -30,13 +30,16 @@ class Tables:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of the folder read as a stream of its Parquet files.
+    """A table read as a stream of Parquet files named ``<name>.parquet``.
 
-    Files named ``<name>.parquet`` (or below a ``<name>.parquet`` folder) are
-    picked up as they arrive; each micro-batch holds up to
-    ``max_files_per_trigger`` new files.
+    Files with that name anywhere below ``folder`` are picked up as they
+    arrive; each micro-batch holds up to ``max_files_per_trigger`` new files.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = (
+        spark.readStream.schema(TABLES[name])
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
