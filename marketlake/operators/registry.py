@@ -40,9 +40,8 @@ def add_new_stocks(registry: DataFrame, new: DataFrame, now: dt.datetime | None
     ticker order; sync times are NULL and created_at is ``now``.
     """
     unknown = new.join(registry.select("ticker"), "ticker", "left_anti")
-    start = registry.agg(F.coalesce(F.max("stock_id"), F.lit(0)).alias("_start"))
-    with_start = unknown.join(F.broadcast(start), how="inner")
-    numbered = number_in_order(with_start, "ticker", F.col("_start"), "stock_id")
+    start = registry.agg(F.coalesce(F.max("stock_id"), F.lit(0))).scalar()
+    numbered = number_in_order(unknown, "ticker", start, "stock_id")
     flag = F.col("should_fetch") if "should_fetch" in new.columns else F.lit(True)
     created = numbered.select(
         "stock_id",

@@ -1,7 +1,8 @@
 """Read views over the registry, the fact tables and Bronze.
 
-Top-1-per-group views aggregate ``max(struct(order_key, values...))`` per
-stock instead of ranking with a window: the aggregate is combined map-side, so
+Top-1-per-group views aggregate per stock (``max_by`` of each value by the
+order key, or ``max(struct(...))`` where the order has several keys) instead
+of ranking with a window: the aggregate is combined map-side, so
 a stock holding a large share of all rows never lands whole in one task, and
 only one row per stock reaches the join with the registry. Top-N views use
 ``row_number() <= n``, which Spark plans with a window group limit on both
@@ -81,9 +82,15 @@ def balance_sheets_with_stock(balances: DataFrame, registry: DataFrame) -> DataF
 
 
 def _newest_per_group(df: DataFrame, keys: list[str], order: str, values: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` per ``keys`` (unique per group)."""
-    best = F.max(F.struct(F.col(order), *[F.col(v) for v in values])).alias("best")
-    return df.groupBy(*keys).agg(best).select(*keys, F.col("best." + order), *[F.col("best." + v) for v in values])
+    """The row with the greatest ``order`` per ``keys``.
+
+    ``order`` is unique within a group (it completes the table's key), so
+    taking each value with ``max_by`` picks them all from the same row; with
+    fixed-width values Spark runs this as a hash aggregate.
+    """
+    return df.groupBy(*keys).agg(
+        F.max(order).alias(order), *[F.max_by(v, order).alias(v) for v in values]
+    )
 
 
 def gold_latest_prices(prices: DataFrame, registry: DataFrame) -> DataFrame:

@@ -73,6 +73,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self._sequences: dict[str, int] = {}
 
     # Paths
 
@@ -95,11 +96,8 @@ class Store:
         Starting facts get the lowest version, so any later valid response
         replaces them.
         """
-        empty = self.spark.createDataFrame([], BRONZE_STORED)
-        empty.write.mode("overwrite").partitionBy("api_called", "extract_date").parquet(self.path("bronze"))
-        self.spark.createDataFrame([], QUARANTINE_STORED).write.mode("overwrite").partitionBy("api_called").parquet(
-            self.path("quarantine")
-        )
+        self.spark.createDataFrame([], BRONZE_STORED).write.mode("overwrite").parquet(self.path("bronze"))
+        self.spark.createDataFrame([], QUARANTINE_STORED).write.mode("overwrite").parquet(self.path("quarantine"))
         self.write_registry(registry)
         prices = prices if prices is not None else self.spark.createDataFrame([], PRICES)
         balances = balances if balances is not None else self.spark.createDataFrame([], BALANCES)
@@ -153,13 +151,11 @@ class Store:
 
     def append_quarantine(self, rows: DataFrame) -> None:
         """Append rejected rows whose ``(bronze_id, position)`` is not stored yet."""
-        staged_path = self._staging("quarantine")
-        rows.select(*QUARANTINE.fieldNames()).write.parquet(staged_path)
-        staged = self.spark.read.schema(QUARANTINE).parquet(staged_path)
-        stored_keys = self.quarantine().join(staged.select("bronze_id").distinct(), "bronze_id", "left_semi").select(
+        batch = rows.select(*QUARANTINE.fieldNames())
+        stored_keys = self.quarantine().join(batch.select("bronze_id").distinct(), "bronze_id", "left_semi").select(
             "bronze_id", "position"
         )
-        fresh = staged.join(stored_keys, ["bronze_id", "position"], "left_anti").dropDuplicates(["bronze_id", "position"])
+        fresh = batch.join(stored_keys, ["bronze_id", "position"], "left_anti").dropDuplicates(["bronze_id", "position"])
         fresh.select(*QUARANTINE_STORED.fieldNames()).write.mode("append").partitionBy("api_called").parquet(
             self.path("quarantine")
         )
@@ -187,12 +183,15 @@ class Store:
         return snapshot
 
     def _next_sequence(self, name: str) -> int:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
-            current = log.agg(F.max("sequence")).first()[0]
-        except Exception:
-            current = None
-        return 0 if current is None else current + 1
+        if name not in self._sequences:
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
+                current = log.agg(F.max("sequence")).first()[0]
+            except Exception:
+                current = None
+            self._sequences[name] = -1 if current is None else current
+        self._sequences[name] += 1
+        return self._sequences[name]
 
     def write_snapshot(self, name: str, rows: DataFrame) -> None:
         """Commit a new snapshot of a small derived table ``name``."""
@@ -258,9 +257,7 @@ class Store:
     def _merge(
         self, name: str, incoming: DataFrame, key: list[str], values: list[str], date_column: str, schema: T.StructType
     ) -> DataFrame:
-        staged_in = self._staging(f"{name}-incoming")
-        incoming.withColumn("year", F.year(date_column)).write.parquet(staged_in)
-        incoming = self.spark.read.parquet(staged_in)
+        incoming = incoming.withColumn("year", F.year(date_column))
         years = [r[0] for r in incoming.select("year").distinct().collect()]
         stored = self.spark.read.schema(schema).parquet(self.path(name))
         touched = stored.where(F.col("year").isin(years)) if years else stored.where(F.lit(False))
