@@ -285,21 +285,21 @@ def incremental_balance_sync(
     return store.registry()
 
 
-def _replayed(spark: SparkSession, folder: str, name: str) -> Store:
+def _replayed(spark: SparkSession, folder: str, name: str, prices: bool, balances: bool) -> Store:
     """A store whose Bronze holds the folder's responses and whose facts were
     rebuilt from that Bronze alone."""
     store = new_store(spark, folder, name, with_facts=False)
     store.append_bronze(payloads.bronze_rows(_tables(spark, folder).api_responses))
-    sync.replay(store)
+    sync.replay(store, prices=prices, balances=balances)
     return store
 
 
 def replay_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed(spark, folder, "replay_price_history").prices()
+    return _replayed(spark, folder, "replay_price_history", prices=True, balances=False).prices()
 
 
 def replay_balance_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _replayed(spark, folder, "replay_balance_history").balances()
+    return _replayed(spark, folder, "replay_balance_history", prices=False, balances=True).balances()
 
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:

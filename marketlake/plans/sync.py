@@ -93,13 +93,17 @@ def incremental_balance_sync(
     return SyncResult(stocks=n_stamped, prices=None, balances=loaded, gold_refreshed=False)
 
 
-def replay(store: Store, now: dt.datetime | None = None) -> tuple[LoadResult, LoadResult]:
-    """Rebuild both fact tables from the stored Bronze rows alone.
+def replay(store: Store, now: dt.datetime | None = None, prices: bool = True, balances: bool = True) -> list[LoadResult]:
+    """Rebuild the fact tables from the stored Bronze rows alone.
 
-    Nothing is appended to Bronze; unknown tickers get new stocks, existing
-    tracking flags are left alone. Run on a store whose facts start empty.
+    Nothing is appended to Bronze; unknown tickers get new stocks (from the
+    responses of the endpoint being replayed), existing tracking flags are
+    left alone. Run on a store whose facts start empty.
     """
     bronze = store.bronze().drop("status")
-    prices = ingest_prices(store, bronze, now, append_bronze=False, reactivate=False)
-    balances = ingest_balance_sheets(store, bronze, now, append_bronze=False, reactivate=False)
-    return prices, balances
+    results = []
+    if prices:
+        results.append(ingest_prices(store, bronze, now, append_bronze=False, reactivate=False))
+    if balances:
+        results.append(ingest_balance_sheets(store, bronze, now, append_bronze=False, reactivate=False))
+    return results

@@ -69,11 +69,18 @@ def test_split_loads_equal_one_load(spark, tables):
     assert of_known_stocks(tables, split.prices()) == of_known_stocks(tables, whole.prices())
 
 
-def test_replay_equals_loading_into_empty_tables(spark, tables):
-    replayed = jobs.replay_price_history(spark, tables.folder)
+@pytest.mark.parametrize("endpoint", ["prices", "balances"])
+def test_replay_equals_loading_into_empty_tables(spark, tables, endpoint):
     empty = fresh(spark, tables, "empty", with_facts=False)
-    ingest.ingest_prices(empty, tables.api_responses)
-    assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, empty.prices().collect()))
+    if endpoint == "prices":
+        replayed = jobs.replay_price_history(spark, tables.folder)
+        ingest.ingest_prices(empty, tables.api_responses)
+        loaded = empty.prices()
+    else:
+        replayed = jobs.replay_balance_history(spark, tables.folder)
+        ingest.ingest_balance_sheets(empty, tables.api_responses)
+        loaded = empty.balances()
+    assert sorted(map(tuple, replayed.collect()), key=repr) == sorted(map(tuple, loaded.collect()), key=repr)
 
 
 def test_gold_snapshot_is_replaced_whole(spark, tables):
