@@ -222,10 +222,12 @@ def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
-    store = new_store(spark, folder, "quarantine_rows")
-    api = _tables(spark, folder).api_responses
-    ingest.ingest_prices(store, api)
-    ingest.ingest_balance_sheets(store, api)
+    store = new_store(spark, folder, "quarantine_rows", with_facts=False)
+    bronze = ingest.land(store, _tables(spark, folder).api_responses)
+    prices = ingest.stage(store, "prices-validated", px.validated_price_entries(bronze))
+    store.append_quarantine(quality.price_rejects(prices))
+    balances = ingest.stage(store, "balances-validated", bal.validated_report_rows(bronze))
+    store.append_quarantine(quality.balance_rejects(balances))
     return store.quarantine()
 
 
@@ -315,7 +317,8 @@ def stock_get_or_create(spark: SparkSession, folder: str, now: dt.datetime | Non
         .unionByName(bal.valid_balance_rows(bal.validated_report_rows(bronze)).select("ticker"))
     )
     store = new_store(spark, folder, "stock_get_or_create", with_facts=False)
-    return store.write_registry(reg.stock_get_or_create(store.registry(), valid_tickers, now))
+    resolved = ingest.stage(store, "resolved-tickers", valid_tickers.distinct())
+    return store.write_registry(reg.stock_get_or_create(store.registry(), resolved, now))
 
 
 def stock_register(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:

@@ -40,3 +40,4 @@ def resolve_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, never reused."""
     return f"{resolve_root(spark)}/{name}-{uuid.uuid4().hex}"
+
