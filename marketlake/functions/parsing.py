@@ -1,6 +1,6 @@
 """Strict coercion of vendor text to typed values, as column expressions.
 
-Spark's casts are lenient where the vendor contract is not: ``cast`` trims
+Spark's casts are more lenient than the vendor's number and date formats: ``cast`` trims
 spaces and accepts exponents, ``to_date`` accepts unpadded months. Each rule
 here checks the exact text shape with a regular expression first and only then
 casts with ``try_cast``/``try_to_date``, so bad text becomes NULL, never an

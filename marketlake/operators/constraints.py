@@ -1,6 +1,6 @@
 """Audit of stored tables against the schema's rules, as counting queries.
 
-Storage files enforce no key, uniqueness, not-null, length or reference rule,
+Storage files enforce no key, uniqueness, not-null, length or foreign-key rule,
 so each rule is a count of offending rows: duplicates by a group-by on the key
 (counting every row of a key that occurs more than once), row-level rules by
 one conditional aggregation per table, orphans by an anti join with the

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-import reference_model as model
+import rules_model as model
 from marketlake import jobs
 
 FOLDERS = ["sf0.01", "odd"]
