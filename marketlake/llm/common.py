@@ -32,6 +32,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def fold(folds: int) -> Column:
+    """Deals documents into folds by a checksum of their id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
 def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a table to a new shared folder and read it back.
 
