@@ -18,9 +18,14 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import SPACES, documents, stored, whole_text
 from marketlake.session import new_run_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ARRIVALS = "digest binary, doc_id long, place string"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State on disk; each of its many small stores takes up what it holds, not space in advance.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(column: str = "text") -> Column:
@@ -46,8 +51,9 @@ def digest_state(spark: SparkSession, arrivals: str, folder: str) -> DataFrame:
     def write(rows: DataFrame, batch: int) -> None:
         rows.write.mode("overwrite").parquet(f"{changed}/batch={batch}")
 
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = (
             state.writeStream.outputMode("update")
@@ -58,7 +64,8 @@ def digest_state(spark: SparkSession, arrivals: str, folder: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     latest = spark.read.schema(state.schema).parquet(changed).groupBy("digest")
     return latest.agg(F.min("keep").alias("keep"), F.max("group_size").alias("group_size"))
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import documents, stored
-from marketlake.llm.hashing import byte_array, mix, prefix_hashes, powers, stretch_hashes
+from marketlake.llm.hashing import MIX_1, byte_array, mix, prefix_hashes, powers, stretch_hashes
 
 STRING_BYTES = 100
 ANCHOR_BYTES = 32
@@ -50,7 +50,7 @@ def blocks_of(data: np.ndarray) -> Blocks:
         return Blocks(none, none, none, none)
     sums = prefix_hashes(data)
     at = np.arange(len(data) - ANCHOR_BYTES + 1)
-    anchors = stretch_hashes(sums, at, at + ANCHOR_BYTES)
+    anchors = (sums[ANCHOR_BYTES:] - sums[:-ANCHOR_BYTES]) * powers(len(sums))[1][: len(at)] * MIX_1
     # Smallest hash first, then leftmost: what is chosen depends on the content of the string alone.
     least, width = (anchors & ~LOW_HALF) | at.astype(np.uint64), 1
     wanted = STRING_BYTES - ANCHOR_BYTES + 1
@@ -62,7 +62,7 @@ def blocks_of(data: np.ndarray) -> Blocks:
     first = np.concatenate([[0], np.flatnonzero(np.diff(chosen)) + 1])
     end = np.append(first[1:], n)
     content = stretch_hashes(sums, first, end + STRING_BYTES - 1)
-    return Blocks(first, end, anchors[chosen[first]].view(np.int64), mix(content ^ (end - first).astype(np.uint64)).view(np.int64))
+    return Blocks(first, end, mix(anchors[chosen[first]]).view(np.int64), mix(content ^ (end - first).astype(np.uint64)).view(np.int64))
 
 
 class Suffixes:
@@ -135,12 +135,13 @@ class Suffixes:
 
 
 def document_blocks(texts: pd.Series) -> pd.Series:
-    """Distinct blocks of each text."""
+    """Distinct blocks of each text, and whether the text has them more than once."""
     found = []
     for text in texts:
         own = blocks_of(byte_array(text))
-        _, once = np.unique(own.content, return_index=True)
-        found.append([{"anchor": a, "content": c} for a, c in zip(own.anchor[once].tolist(), own.content[once].tolist(), strict=True)])
+        content, once, count = np.unique(own.content, return_index=True, return_counts=True)
+        columns = own.anchor[once].tolist(), content.tolist(), (count > 1).tolist()
+        found.append([{"anchor": a, "content": c, "again": n} for a, c, n in zip(*columns, strict=True)])
     return pd.Series(found)
 
 
@@ -237,6 +238,9 @@ def remaining(texts: pd.Series, *repeats: pd.Series) -> pd.DataFrame:
     none, rows = np.zeros(0, dtype=np.int64), []
     for text, *known in zip(texts, *repeats, strict=True):
         data = byte_array(text)
+        if known[0] is None:  # no string of the text occurs twice
+            rows.append((len(data), 0, 0, data.tobytes()))
+            continue
         gone = covered_bytes(data, *(none if own is None else own for own in known))
         spans = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
         rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
@@ -249,22 +253,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Strings are judged on the input, never across documents, and the smaller id
     comes first. Null texts count as empty; texts under 100 bytes stay whole. Rows
     that share an id are one document and do not remove each other's text; a row
-    with a null id only loses what it repeats itself.
+    with a null id stays whole.
     """
     texts = docs.select("doc_id", "text")
-    find = F.pandas_udf(document_blocks, "array<struct<anchor: long, content: long>>")
+    find = F.pandas_udf(document_blocks, "array<struct<anchor: long, content: long, again: boolean>>")
     blocks = texts.filter("doc_id is not null").select("doc_id", F.inline(find("text")))
     # One exchange by anchor serves both questions. A document has a block once, however often it repeats it.
     by_anchor, by_block = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     judged = blocks.repartition("anchor").select(
         "doc_id",
         "content",
+        "again",
         (F.min("doc_id").over(by_block) < F.col("doc_id")).alias("seen"),
         (F.min("content").over(by_anchor) != F.max("content").over(by_anchor)).alias("open"),
     )
-    of_document = judged.filter("seen or open").groupBy("doc_id").agg(
+    of_document = judged.filter("seen or open or again").groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("seen"), F.col("content"))).alias("seen"),
-        F.collect_list(F.when(~F.col("seen"), F.col("content"))).alias("open"),
+        F.collect_list(F.when(F.col("open") & ~F.col("seen"), F.col("content"))).alias("open"),
+        F.max("again").alias("again"),
     )
     found = stored(of_document, "repeated_blocks")
 
@@ -280,7 +286,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     again = ranges.filter("string is null").select("doc_id", "start", "end").union(later)
     starts = again.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
-    known = found.select("doc_id", "seen").join(starts, "doc_id", "left")
+    known = found.select("doc_id", "seen", "again").join(starts, "doc_id", "left")
+    known = known.filter("size(seen) > 0 or again or starts is not null").drop("again")
     left = texts.join(known, "doc_id", "left")
     cut = F.pandas_udf(remaining, RESULT)
     return left.select("doc_id", cut("text", "seen", "starts", "ends").alias("cut")).select("doc_id", "cut.*")
