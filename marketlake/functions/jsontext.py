@@ -12,6 +12,10 @@ from marketlake.schemas import ERROR_MARKERS
 _OBJECT_START = r"^[ \t\r\n]*\{"
 _OBJECT_END = r"\}[ \t\r\n]*$"
 
+# Given any option, the optimizer keeps one parse of a text for all its fields
+# instead of one parse for each field.
+PARSE_WHOLE = {"mode": "PERMISSIVE"}
+
 
 def top_level_keys(body: Column) -> Column:
     """Member names of a JSON object body, NULL when the body is not an object."""

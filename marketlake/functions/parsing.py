@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from marketlake.schemas import PRICE_TYPE
 
 # Text shapes accepted by the coercions below.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-PLAIN_DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?$"
-WHOLE_NUMBER_PATTERN = r"^[+-]?\d+(\.0*)?$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
+WHOLE_NUMBER_PATTERN = r"^[+-]?\d+(\.0*)?\z"
 
 # Working precision for validation before the stored rounding to 4 decimals.
 EXACT_DECIMAL = "decimal(38,18)"
@@ -41,5 +41,5 @@ def round_price(exact: Column) -> Column:
 def parse_whole_number(raw: Column) -> Column:
     """Digits with an optional sign and an optional point followed only by zeros,
     fitting 64 bits ('12.0' is 12; '12.5', '1_000' and 2**63 are NULL)."""
-    digits = F.regexp_replace(raw, r"\.0*$", "")
+    digits = F.regexp_replace(raw, r"\.0*\z", "")
     return F.when(raw.rlike(WHOLE_NUMBER_PATTERN), digits.try_cast("bigint"))

@@ -10,6 +10,7 @@ shared folder (see ``marketlake.session``), seeded from the input tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from marketlake.operators import constraints, display, payloads, quality, views
 from marketlake.operators import prices as px
 from marketlake.operators import registry as reg
 from marketlake.plans import ingest, sync
+from marketlake.schemas import BALANCE_ENDPOINT, PRICES_ENDPOINT
 from marketlake.session import configure, new_run_folder
 from marketlake.sources.tables import Tables, stream_table
 from marketlake.store import Store
@@ -32,8 +34,8 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
-def _bronze(spark: SparkSession, folder: str) -> DataFrame:
-    return payloads.bronze_rows(_tables(spark, folder).api_responses)
+def _bronze(spark: SparkSession, folder: str, endpoint: str | None = None) -> DataFrame:
+    return payloads.bronze_rows(_tables(spark, folder).api_responses, endpoint)
 
 
 # Landing and classification
@@ -60,31 +62,31 @@ def normalize_tickers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return px.flatten_prices(_bronze(spark, folder))
+    return px.flatten_prices(_bronze(spark, folder, PRICES_ENDPOINT))
 
 
 def type_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return px.type_prices(_bronze(spark, folder))
+    return px.type_prices(_bronze(spark, folder, PRICES_ENDPOINT))
 
 
 def validate_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return px.validate_prices(_bronze(spark, folder))
+    return px.validate_prices(_bronze(spark, folder, PRICES_ENDPOINT))
 
 
 def flatten_balance_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    return bal.flatten_balance_sheets(_bronze(spark, folder))
+    return bal.flatten_balance_sheets(_bronze(spark, folder, BALANCE_ENDPOINT))
 
 
 def scrub_none_strings(spark: SparkSession, folder: str) -> DataFrame:
-    return bal.scrub_none_strings(_bronze(spark, folder))
+    return bal.scrub_none_strings(_bronze(spark, folder, BALANCE_ENDPOINT))
 
 
 def type_balance_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    return bal.type_balance_sheets(_bronze(spark, folder))
+    return bal.type_balance_sheets(_bronze(spark, folder, BALANCE_ENDPOINT))
 
 
 def validate_balance_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    return bal.validate_balance_sheets(_bronze(spark, folder))
+    return bal.validate_balance_sheets(_bronze(spark, folder, BALANCE_ENDPOINT))
 
 
 def strict_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,18 +94,13 @@ def strict_parse(spark: SparkSession, folder: str) -> DataFrame:
     return quality.strict_parse(bronze, px.validated_price_entries(bronze), bal.validated_report_rows(bronze))
 
 
-def quarantine_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    bronze = _bronze(spark, folder)
-    return quality.quarantine_rows(px.validated_price_entries(bronze), bal.validated_report_rows(bronze))
-
-
 def price_load_report(spark: SparkSession, folder: str) -> DataFrame:
-    bronze = _bronze(spark, folder)
+    bronze = _bronze(spark, folder, PRICES_ENDPOINT)
     return quality.price_load_report(bronze, px.validated_price_entries(bronze))
 
 
 def balance_load_report(spark: SparkSession, folder: str) -> DataFrame:
-    bronze = _bronze(spark, folder)
+    bronze = _bronze(spark, folder, BALANCE_ENDPOINT)
     return quality.balance_load_report(bronze, bal.validated_report_rows(bronze))
 
 
@@ -243,26 +240,41 @@ def ingest_balance_sheets(spark: SparkSession, folder: str, now: dt.datetime | N
     return store.balances()
 
 
+def _resolve_stocks(store: Store, api_responses: DataFrame, now: dt.datetime | None) -> DataFrame:
+    """Create or reactivate the stock of every ticker with a valid row from either endpoint.
+
+    Each endpoint's tickers are stored by themselves, so that no plan holds both parses.
+    """
+    prices = px.validated_price_entries(payloads.bronze_rows(api_responses, PRICES_ENDPOINT))
+    balances = bal.validated_report_rows(payloads.bronze_rows(api_responses, BALANCE_ENDPOINT))
+    of_prices = ingest.stage(store, "price-tickers", px.valid_price_rows(prices).select("ticker").distinct())
+    of_balances = ingest.stage(store, "balance-tickers", bal.valid_balance_rows(balances).select("ticker").distinct())
+    resolved = of_prices.union(of_balances).distinct()
+    return store.write_registry(reg.stock_get_or_create(store.registry(), resolved, now))
+
+
+def _merged(spark: SparkSession, folder: str, name: str, load: Callable, now: dt.datetime | None) -> tuple[Store, ingest.LoadResult]:
+    """Merge one endpoint's responses into the stored rows, with the ids that both endpoints together give."""
+    api_responses = _tables(spark, folder).api_responses
+    store = new_store(spark, folder, name)
+    _resolve_stocks(store, api_responses, now)
+    return store, load(store, api_responses, now, append_bronze=False)
+
+
 def upsert_prices(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = new_store(spark, folder, "upsert_prices")
-    ingest.ingest_prices(store, _tables(spark, folder).api_responses, now, append_bronze=False)
-    return store.prices()
+    return _merged(spark, folder, "upsert_prices", ingest.ingest_prices, now)[0].prices()
 
 
 def upsert_balance_sheets(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = new_store(spark, folder, "upsert_balance_sheets")
-    ingest.ingest_balance_sheets(store, _tables(spark, folder).api_responses, now, append_bronze=False)
-    return store.balances()
+    return _merged(spark, folder, "upsert_balance_sheets", ingest.ingest_balance_sheets, now)[0].balances()
 
 
 def price_merge_changes(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = new_store(spark, folder, "price_merge_changes")
-    return ingest.ingest_prices(store, _tables(spark, folder).api_responses, now, append_bronze=False).changes
+    return _merged(spark, folder, "price_merge_changes", ingest.ingest_prices, now)[1].changes
 
 
 def balance_merge_changes(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = new_store(spark, folder, "balance_merge_changes")
-    return ingest.ingest_balance_sheets(store, _tables(spark, folder).api_responses, now, append_bronze=False).changes
+    return _merged(spark, folder, "balance_merge_changes", ingest.ingest_balance_sheets, now)[1].changes
 
 
 def full_sync(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
@@ -310,15 +322,8 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_get_or_create(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    t = _tables(spark, folder)
-    bronze = payloads.bronze_rows(t.api_responses)
-    valid_tickers = (
-        px.valid_price_rows(px.validated_price_entries(bronze)).select("ticker")
-        .unionByName(bal.valid_balance_rows(bal.validated_report_rows(bronze)).select("ticker"))
-    )
     store = new_store(spark, folder, "stock_get_or_create", with_facts=False)
-    resolved = ingest.stage(store, "resolved-tickers", valid_tickers.distinct())
-    return store.write_registry(reg.stock_get_or_create(store.registry(), resolved, now))
+    return _resolve_stocks(store, _tables(spark, folder).api_responses, now)
 
 
 def stock_register(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:

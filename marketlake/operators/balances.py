@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.jsontext import PARSE_WHOLE
 from marketlake.functions.parsing import parse_iso_date, parse_whole_number
 from marketlake.schemas import (
     BALANCE_ENDPOINT,
@@ -43,7 +44,7 @@ def report_rows(bronze: DataFrame) -> DataFrame:
     Columns: response_id, ticker, extracted_at, period_type, position, report
     (the element's JSON text) and the raw_ fields, NULL when absent or null.
     """
-    arrays = F.from_json(F.col("response_json"), ARRAYS_SCHEMA)
+    arrays = F.from_json(F.col("response_json"), ARRAYS_SCHEMA, PARSE_WHOLE)
     empty = F.array().cast("array<string>")
     tagged = F.concat(
         *[F.transform(F.coalesce(arrays[key], empty), _tag_with(period)) for key, period in REPORT_ARRAYS]
@@ -63,7 +64,7 @@ def report_rows(bronze: DataFrame) -> DataFrame:
         F.col("position").cast("int").alias("position"),
         "item.report",
     )
-    fields = F.from_json(F.col("report"), REPORT_SCHEMA)
+    fields = F.from_json(F.col("report"), REPORT_SCHEMA, PARSE_WHOLE)
     return exploded.select(
         "*", *[fields[key].alias(raw) for (key, _), raw in zip(REPORT_KEYS, RAW_COLUMNS)]
     )

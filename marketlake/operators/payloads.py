@@ -33,13 +33,16 @@ def classify_payloads(api_responses: DataFrame) -> DataFrame:
     )
 
 
-def bronze_rows(api_responses: DataFrame) -> DataFrame:
-    """The Bronze rows of a set of landed responses.
+def bronze_rows(api_responses: DataFrame, endpoint: str | None = None) -> DataFrame:
+    """The Bronze rows of a set of landed responses, or of those of one endpoint.
 
     One row per distinct ``response_id``; ticker upper-cased without trimming;
     responses whose ticker does not fit the ticker column are left out.
     The body is the original text, byte for byte.
     """
+    if endpoint is not None:
+        # Copies of a response are identical, so bodies not asked for are left out before the shuffle.
+        api_responses = api_responses.where(F.col("api_called") == endpoint)
     return (
         api_responses.withColumn("ticker", normalize_ticker(F.col("ticker")))
         .where(ticker_fits(F.col("ticker")))

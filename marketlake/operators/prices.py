@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.jsontext import PARSE_WHOLE
 from marketlake.functions.parsing import (
     parse_exact_decimal,
     parse_iso_date,
@@ -80,7 +81,7 @@ def price_entries(bronze: DataFrame) -> DataFrame:
         "item.entry",
         "item.is_last",
     )
-    fields = F.from_json(F.col("entry"), ENTRY_SCHEMA)
+    fields = F.from_json(F.col("entry"), ENTRY_SCHEMA, PARSE_WHOLE)
     return exploded.select(
         "*",
         *[fields[k].alias(raw) for k, raw in zip(PRICE_ENTRY_KEYS, RAW_PRICE_COLUMNS)],

@@ -30,16 +30,13 @@ class Tables:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a stream of Parquet files named ``<name>.parquet``.
+    """A table read as a stream of the Parquet files it consists of.
 
-    Files with that name anywhere below ``folder`` are picked up as they
-    arrive; each micro-batch holds up to ``max_files_per_trigger`` new files.
+    The table may be one file or a folder of part files, as for ``read_table``.
+    ``folder`` may be a glob pattern, so that tables landed in several folders
+    form one stream; each micro-batch holds up to ``max_files_per_trigger`` new files.
     """
-    reader = (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "true")
-    )
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, name))

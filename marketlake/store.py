@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,7 +74,6 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
-        self._sequences: dict[str, int] = {}
 
     # Paths
 
@@ -183,15 +183,15 @@ class Store:
         return snapshot
 
     def _next_sequence(self, name: str) -> int:
-        if name not in self._sequences:
-            try:
-                log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
-                current = log.agg(F.max("sequence")).first()[0]
-            except Exception:
-                current = None
-            self._sequences[name] = -1 if current is None else current
-        self._sequences[name] += 1
-        return self._sequences[name]
+        """One above the highest committed number, read anew because others may write to the same store."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0
+        current = log.agg(F.max("sequence")).first()[0]
+        return 0 if current is None else current + 1
 
     def write_snapshot(self, name: str, rows: DataFrame) -> None:
         """Commit a new snapshot of a small derived table ``name``."""

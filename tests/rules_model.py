@@ -260,8 +260,9 @@ def merged_prices(folder: str) -> dict[tuple, tuple]:
     registry = {r["ticker"]: r["stock_id"] for r in load(folder, "stock_registry")}
     valid = [v for v in validated_prices(folder) if v["reject_reason"] is None]
     next_id = max(registry.values(), default=0)
-    # New ids for price-only resolution, in ascending ticker order.
-    for ticker in sorted({v["ticker"] for v in valid} - set(registry)):
+    # Both endpoints create stocks, in ascending ticker order.
+    resolved = [*valid, *(v for v in validated_balances(folder) if v["reject_reason"] is None)]
+    for ticker in sorted({v["ticker"] for v in resolved} - set(registry)):
         next_id += 1
         registry[ticker] = next_id
     table = {(p["stock_id"], p["price_date"]): (p["open_price"], p["high_price"], p["low_price"], p["close_price"], p["volume"], (0,))

@@ -129,10 +129,10 @@ def test_stream_in_batches_with_restart_equals_batch(spark, tables, sf001):
     checkpoint = store.path("_checkpoint")
     land(2)
     land(0)
-    source = stream_table(spark, landing, "api_responses", max_files_per_trigger=1)
+    source = stream_table(spark, f"{landing}/*", "api_responses", max_files_per_trigger=1)
     streaming.run_to_completion(streaming.start_ingest(store, source, checkpoint))
     land(1)  # arrives after a stop; the restart resumes from the checkpoint
-    source = stream_table(spark, landing, "api_responses", max_files_per_trigger=1)
+    source = stream_table(spark, f"{landing}/*", "api_responses", max_files_per_trigger=1)
     streaming.run_to_completion(streaming.start_ingest(store, source, checkpoint))
 
     batch = fresh(spark, tables, "stream-batch")
@@ -142,3 +142,21 @@ def test_stream_in_batches_with_restart_equals_batch(spark, tables, sf001):
     assert of_known_stocks(tables, store.balances()) == of_known_stocks(tables, batch.balances())
     assert store.bronze().count() == batch.bronze().count()
     assert store.quarantine().count() == batch.quarantine().count()
+
+
+def test_stream_reads_every_file_of_a_table(spark, tables, sf001):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    tables.api_responses.repartition(3).write.parquet(os.path.join(folder, "api_responses.parquet"))
+    read = stream_table(spark, folder, "api_responses")
+    counted = []
+    query = read.writeStream.foreachBatch(lambda rows, _: counted.append(rows.count())).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(counted) == tables.api_responses.count()
+
+
+def test_stores_on_one_folder_see_each_others_writes(spark, tables):
+    one = fresh(spark, tables, "shared", with_facts=False)
+    other = Store(spark, one.root)
+    for store, seen_by, n in ((one, other, 1), (other, one, 2), (one, other, 3)):
+        store.write_snapshot("notes", spark.createDataFrame([(n,)], "n int"))
+        assert [r.n for r in seen_by.snapshot("notes").collect()] == [n]
