@@ -134,15 +134,14 @@ class Suffixes:
         return order, same
 
 
-def document_blocks(texts: pd.Series) -> pd.Series:
+def document_blocks(texts: pd.Series) -> pd.DataFrame:
     """Distinct blocks of each text, and whether the text has them more than once."""
     found = []
     for text in texts:
         own = blocks_of(byte_array(text))
         content, once, count = np.unique(own.content, return_index=True, return_counts=True)
-        columns = own.anchor[once].tolist(), content.tolist(), (count > 1).tolist()
-        found.append([{"anchor": a, "content": c, "again": n} for a, c, n in zip(*columns, strict=True)])
-    return pd.Series(found)
+        found.append((own.anchor[once], content, count > 1))
+    return pd.DataFrame(found, columns=["anchor", "content", "again"])
 
 
 def open_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -256,8 +255,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     with a null id stays whole.
     """
     texts = docs.select("doc_id", "text")
-    find = F.pandas_udf(document_blocks, "array<struct<anchor: long, content: long, again: boolean>>")
-    blocks = texts.filter("doc_id is not null").select("doc_id", F.inline(find("text")))
+    find = F.pandas_udf(document_blocks, "anchor array<long>, content array<long>, again array<boolean>")
+    named = texts.filter("doc_id is not null").select("doc_id", find("text").alias("own"))
+    blocks = named.select("doc_id", F.inline(F.arrays_zip("own.anchor", "own.content", "own.again")))
     # One exchange by anchor serves both questions. A document has a block once, however often it repeats it.
     by_anchor, by_block = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     judged = blocks.repartition("anchor").select(
