@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlake.schemas import ERROR_MARKERS
 
-# A body must start with '{' and end with '}' (JSON whitespace around allowed);
-# the parser alone accepts trailing text after a complete object.
+# White space that JSON allows before an object, and the object's first character.
 _OBJECT_START = r"^[ \t\r\n]*\{"
-_OBJECT_END = r"\}[ \t\r\n]*$"
 
 # Given any option, the optimizer keeps one parse of a text for all its fields
 # instead of one parse for each field.
@@ -18,9 +16,14 @@ PARSE_WHOLE = {"mode": "PERMISSIVE"}
 
 
 def top_level_keys(body: Column) -> Column:
-    """Member names of a JSON object body, NULL when the body is not an object."""
-    looks_like_object = body.rlike(_OBJECT_START) & body.rlike(_OBJECT_END)
-    return F.when(looks_like_object, F.json_object_keys(body))
+    """Member names of a JSON object body, NULL when the body is not exactly one object.
+
+    The parser stops after a complete object and ignores what follows. As a member
+    of another object the body must be followed by that object's next member.
+    """
+    framed = F.concat(F.lit('{"body":'), body, F.lit(',"end":0}'))
+    is_whole = F.json_object_keys(framed) == F.array(F.lit("body"), F.lit("end"))
+    return F.when(body.rlike(_OBJECT_START) & is_whole, F.json_object_keys(body))
 
 
 def payload_status(body: Column) -> Column:

@@ -21,6 +21,7 @@ WHOLE_NUMBER_PATTERN = r"^[+-]?\d+(\.0*)?\z"
 
 # Working precision for validation before the stored rounding to 4 decimals.
 EXACT_DECIMAL = "decimal(38,18)"
+LARGEST_DECIMAL = "9" * 20
 
 
 def parse_iso_date(raw: Column) -> Column:
@@ -29,8 +30,13 @@ def parse_iso_date(raw: Column) -> Column:
 
 
 def parse_exact_decimal(raw: Column) -> Column:
-    """A plain decimal number (sign, digits, optional fraction) at full precision."""
-    return F.when(raw.rlike(PLAIN_DECIMAL_PATTERN), raw.try_cast(EXACT_DECIMAL))
+    """A plain decimal number (sign, digits, optional fraction) at full precision.
+
+    A number with more than 20 digits before the point becomes the largest one of its sign.
+    """
+    largest = F.when(raw.startswith("-"), F.lit(f"-{LARGEST_DECIMAL}")).otherwise(F.lit(LARGEST_DECIMAL))
+    value = F.coalesce(raw.try_cast(EXACT_DECIMAL), largest.cast(EXACT_DECIMAL))
+    return F.when(raw.rlike(PLAIN_DECIMAL_PATTERN), value)
 
 
 def round_price(exact: Column) -> Column:

@@ -54,6 +54,9 @@ PRICE_CASES = [
     ("2024-01-14", day("1e1", "12", "9", "11", "100"), "bad_type"),
     ("2024-01-15", day("10", "12", "9", "11", "1_000"), "bad_type"),
     ("2024-01-16", day("10", "12", "9", "11", "9223372036854775808"), "bad_type"),
+    ("2024-01-17", day("10", "1" * 22, "9", "11", "100"), "out_of_range"),
+    ("2024-01-18", day("10", "12", "-" + "1" * 22, "11", "100"), "non_positive_price"),
+    ("2024-01-19", day("10\n", "12", "9", "11", "100"), "bad_type"),
 ]
 
 
@@ -98,6 +101,10 @@ def test_repeated_date_last_wins_and_not_object_entry(spark):
         ("<html><body>502</body></html>", "ERROR"),
         ('{"Time Series (Daily)": {"2024-01-01": {', "ERROR"),
         ('{"a": 1} trailing', "ERROR"),
+        ('{"a": 1}{"b": 2}', "ERROR"),
+        ('{"a": 1}, {"b": 2}', "ERROR"),
+        ('{"a": 1} junk }', "ERROR"),
+        ('{"a": 1}} junk }', "ERROR"),
         ('{"note": 1}', "SUCCESS"),
         ('\n  {"symbol": "TST"}\n', "SUCCESS"),
     ],
