@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import documents, stored
+from marketlake.llm.common import documents, maybe_among, stored
 from marketlake.llm.components import connected_components
 from marketlake.llm.hashing import byte_array, mix, run_hashes, word_hashes
 
@@ -157,7 +157,7 @@ def _links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     )
     shared = F.array(F.pmod(F.xxhash64("grp"), F.lit(units)).cast("string"))
     dealt = dealt.select("doc_id", F.when(F.col("blocks") > 1, pairs).otherwise(shared).alias("units"))
-    texts = docs.select("doc_id", "text").join(dealt, "doc_id")
+    texts = maybe_among(docs.select("doc_id", "text"), groups).join(dealt, "doc_id")
     sets = texts.mapInPandas(_sets, "doc_id long, units array<string>, shingles array<long>, bands array<long>")
     by_unit = sets.select("doc_id", "shingles", "bands", F.explode("units").alias("unit")).groupBy("unit")
     return by_unit.applyInPandas(_unit_links, "u long, v long")
@@ -198,7 +198,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
     """The documents without those that a smaller id of their group stands for."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
+    dropped = stored(near_duplicates(docs).filter("not kept").select("doc_id").distinct(), "near_dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
+    common,
     exact_dedup,
     language_model,
     license_scan,
@@ -90,6 +91,16 @@ def test_near_dedup_links_all_similar_texts(docs):
     assert [found[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
 
 
+def test_map_of_ids_lets_partners_through_and_few_others(spark):
+    rows = spark.range(-3000, 3000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    wanted = rows.filter("doc_id % 7 = 0").select("doc_id")
+    with_null = wanted.union(spark.createDataFrame([(None,)], "doc_id long"))
+    passed = {row.doc_id for row in common.maybe_among(rows, with_null).collect()}
+    expected = {row.doc_id for row in wanted.collect()}
+    assert expected <= passed and len(passed) <= len(expected) + 5
+    assert common.maybe_among(rows, wanted.limit(0)).count() == 0
+
+
 def brute_repeats(texts):
     seen, results = set(), []
     for text in texts:
