@@ -228,6 +228,10 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     return store.quarantine()
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_summary(quarantine_rows(spark, folder))
+
+
 def ingest_prices(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     store = new_store(spark, folder, "ingest_prices")
     ingest.ingest_prices(store, _tables(spark, folder).api_responses, now)

@@ -116,3 +116,12 @@ def strict_parse(bronze: DataFrame, validated_prices: DataFrame, validated_repor
     return responses.join(failing, "response_id", "left").select(
         "response_id", "api_called", F.col("failed").isNull().alias("strict_ok")
     )
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Rejected entries, and the responses they came in, per endpoint, ticker and reason."""
+    ticker = F.upper("ticker").alias("ticker")
+    per_response = quarantine.groupBy("api_called", ticker, "reject_reason", "bronze_id").agg(F.count("*").alias("entries"))
+    return per_response.groupBy("api_called", "ticker", "reject_reason").agg(
+        F.sum("entries").alias("rejected_entries"), F.count("bronze_id").alias("responses")
+    )

@@ -288,3 +288,10 @@ def test_merge_laws(spark):
         ["stock_id", "price_date"],
     )
     assert [tuple(r) for r in changes.collect()] == [(1, d, "updated")]
+
+
+def test_quarantine_summary(spark):
+    rows = [("P", "abc", "bad_type", 1), ("P", "ABC", "bad_type", 1), ("P", "ABC", "bad_type", 2), ("P", "ABC ", "bad_type", 3)]
+    quarantine = spark.createDataFrame(rows, "api_called string, ticker string, reject_reason string, bronze_id long")
+    found = {tuple(row) for row in quality.quarantine_summary(quarantine).collect()}
+    assert found == {("P", "ABC", "bad_type", 3, 2), ("P", "ABC ", "bad_type", 1, 1)}
