@@ -38,6 +38,18 @@ def payload_status(body: Column) -> Column:
     return F.when(is_error, F.lit("ERROR")).otherwise(F.lit("SUCCESS"))
 
 
+def vendor_message(body: Column) -> Column:
+    """The text of the first error member of a body; NULL if it is not text or the body is no object."""
+    keys = top_level_keys(body)
+    members = F.from_json(body, ", ".join(f"`{k}` variant" for k in ERROR_MARKERS), PARSE_WHOLE)
+    first = F.when(F.lit(False), F.lit(None).cast("string"))
+    for name in ERROR_MARKERS:
+        value = members.getField(name)
+        text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        first = first.when(F.array_contains(keys, name), text)
+    return first
+
+
 def encode_json(*columns: str) -> Column:
     """One JSON object per row with exactly these members; NULLs kept as null."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})

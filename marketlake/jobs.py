@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import DEFAULT_NOW
 from marketlake.operators import balances as bal
-from marketlake.operators import constraints, display, payloads, quality, views
+from marketlake.operators import constraints, display, history, payloads, quality, views
 from marketlake.operators import prices as px
 from marketlake.operators import registry as reg
 from marketlake.plans import ingest, sync
@@ -192,6 +192,31 @@ def balance_display(spark: SparkSession, folder: str) -> DataFrame:
     return display.balance_display(gold_latest_balance_sheets(spark, folder))
 
 
+# Analyses of the stored history
+
+
+def price_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.price_history_gaps(t.price_history, t.price_archive, t.stock_registry)
+
+
+def price_trends(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.price_trends(t.price_history, t.price_archive, t.stock_registry)
+
+
+def daily_market_value(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.daily_market_value(t.price_history, t.price_archive, t.balance_history, t.stock_registry)
+
+
+def price_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    valid = px.valid_price_rows(px.validated_price_entries(_bronze(spark, folder, PRICES_ENDPOINT)))
+    store = Store(spark, new_run_folder(spark, "price_revision_history"))
+    store.write_snapshot("price_revisions", history.price_revisions(valid))
+    return store.snapshot("price_revisions")
+
+
 # Audits
 
 
@@ -203,13 +228,18 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 # Jobs that write a store
 
 
-def new_store(spark: SparkSession, folder: str, name: str, with_facts: bool = True) -> Store:
-    """A fresh store seeded with the folder's registry and (optionally) facts."""
+def new_store(spark: SparkSession, folder: str, name: str, with_facts: bool = True, new_stocks: bool = False) -> Store:
+    """A fresh store seeded with the folder's registry and (optionally) facts.
+
+    A job that creates stocks without copying the facts sets ``new_stocks``, so
+    that no new id is one of the folder's stored rows.
+    """
     t = _tables(spark, folder)
     store = Store(spark, new_run_folder(spark, name))
     if with_facts:
         return store.initialize(t.stock_registry, t.price_history, t.balance_history)
-    return store.initialize(t.stock_registry)
+    used = t.price_history.select("stock_id").union(t.balance_history.select("stock_id")) if new_stocks else None
+    return store.initialize(t.stock_registry, used_ids=used)
 
 
 def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,6 +262,13 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quarantine_summary(quarantine_rows(spark, folder))
 
 
+def load_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    store = new_store(spark, folder, "load_run_history", with_facts=False)
+    for endpoint, report in ((PRICES_ENDPOINT, price_load_report), (BALANCE_ENDPOINT, balance_load_report)):
+        store.append_outcomes(quality.load_outcomes(_bronze(spark, folder, endpoint), report(spark, folder)))
+    return quality.load_run_history(store.outcomes())
+
+
 def ingest_prices(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     store = new_store(spark, folder, "ingest_prices")
     ingest.ingest_prices(store, _tables(spark, folder).api_responses, now)
@@ -254,7 +291,7 @@ def _resolve_stocks(store: Store, api_responses: DataFrame, now: dt.datetime | N
     of_prices = ingest.stage(store, "price-tickers", px.valid_price_rows(prices).select("ticker").distinct())
     of_balances = ingest.stage(store, "balance-tickers", bal.valid_balance_rows(balances).select("ticker").distinct())
     resolved = of_prices.union(of_balances).distinct()
-    return store.write_registry(reg.stock_get_or_create(store.registry(), resolved, now))
+    return store.write_registry(reg.stock_get_or_create(store.registry(), resolved, now, store.snapshot("used_ids")))
 
 
 def _merged(spark: SparkSession, folder: str, name: str, load: Callable, now: dt.datetime | None) -> tuple[Store, ingest.LoadResult]:
@@ -306,7 +343,7 @@ def incremental_balance_sync(
 def _replayed(spark: SparkSession, folder: str, name: str, prices: bool, balances: bool) -> Store:
     """A store whose Bronze holds the folder's responses and whose facts were
     rebuilt from that Bronze alone."""
-    store = new_store(spark, folder, name, with_facts=False)
+    store = new_store(spark, folder, name, with_facts=False, new_stocks=True)
     store.append_bronze(payloads.bronze_rows(_tables(spark, folder).api_responses))
     sync.replay(store, prices=prices, balances=balances)
     return store
@@ -326,7 +363,7 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_get_or_create(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = new_store(spark, folder, "stock_get_or_create", with_facts=False)
+    store = new_store(spark, folder, "stock_get_or_create", with_facts=False, new_stocks=True)
     return _resolve_stocks(store, _tables(spark, folder).api_responses, now)
 
 
@@ -397,6 +434,6 @@ def stream_sync_state(spark: SparkSession, folder: str, now: dt.datetime | None
 # Flagship
 
 
-def latest_prices_from_responses(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
+def latest_prices_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return ingest.latest_prices_from_responses(t.api_responses, t.stock_registry, t.price_history, now)
+    return ingest.latest_prices_from_responses(t.api_responses, t.stock_registry, t.price_history)

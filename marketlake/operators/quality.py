@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.jsontext import vendor_message
 from marketlake.schemas import BALANCE_ENDPOINT, PRICES_ENDPOINT, QUARANTINE_COLUMNS
 
+NO_VALID_ROWS_REASON = "Data schema changed or invalid"
+
 
 def price_rejects(validated_prices: DataFrame, api_called: str = PRICES_ENDPOINT) -> DataFrame:
     """Quarantine rows of the rejected kept price entries."""
@@ -100,6 +103,38 @@ def balance_load_report(bronze: DataFrame, validated_reports: DataFrame) -> Data
     )
 
 
+def load_outcomes(bronze: DataFrame, report: DataFrame) -> DataFrame:
+    """One row per response of a load report of either endpoint, with the reason if it loaded nothing."""
+    loaded = [F.col(c) for c in ("rows_loaded", "annual_loaded", "quarterly_loaded") if c in report.columns]
+    responses = bronze.select(
+        "response_id", "api_called", "extracted_at",
+        F.when(F.col("status") == "ERROR", vendor_message(F.col("response_json"))).alias("message"),
+    )
+    reason = F.when(F.col("outcome") == "API_ERROR", F.col("message")).when(
+        F.col("outcome") == "NO_VALID_ROWS", F.lit(NO_VALID_ROWS_REASON)
+    )
+    return report.join(responses, "response_id").select(
+        "response_id", "api_called", "ticker", "extracted_at",
+        sum(loaded[1:], loaded[0]).alias("rows_loaded"), "rows_rejected", "outcome", reason.alias("reason"),
+    )
+
+
+def load_run_history(outcomes: DataFrame) -> DataFrame:
+    """Per UTC day, endpoint and ticker: what was loaded and, if nothing was, why the last response failed."""
+    runs = outcomes.groupBy(F.to_date("extracted_at").alias("run_date"), "api_called", "ticker").agg(
+        F.count("response_id").alias("responses"),
+        F.sum("rows_loaded").alias("rows_loaded"),
+        F.sum("rows_rejected").alias("rows_rejected"),
+        F.bool_or(F.col("outcome") == "LOADED").alias("any_loaded"),
+        F.max(F.struct("extracted_at", "response_id", "outcome", "reason")).alias("last"),
+    )
+    return runs.select(
+        "run_date", "api_called", "ticker", "responses", "rows_loaded", "rows_rejected",
+        F.when(F.col("any_loaded"), "LOADED").otherwise(F.col("last.outcome")).alias("outcome"),
+        F.when(~F.col("any_loaded"), F.col("last.reason")).alias("reason"),
+    )
+
+
 def strict_parse(bronze: DataFrame, validated_prices: DataFrame, validated_reports: DataFrame) -> DataFrame:
     """All-or-nothing verdict per SUCCESS response of either endpoint.
 

@@ -32,15 +32,21 @@ def _replace(joined: DataFrame, **replacements) -> DataFrame:
     return joined.select(*[replacements[c].alias(c) if c in replacements else F.col(c) for c in REGISTRY_COLUMNS])
 
 
-def add_new_stocks(registry: DataFrame, new: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def add_new_stocks(
+    registry: DataFrame, new: DataFrame, now: dt.datetime | None = None, used_ids: DataFrame | None = None
+) -> DataFrame:
     """Append rows for the tickers of ``new`` that are not registered yet.
 
     ``new`` holds ``ticker, company_name`` and optionally ``should_fetch``
     (default true). Ids are max(stock_id) + 1, + 2, … in ascending binary
-    ticker order; sync times are NULL and created_at is ``now``.
+    ticker order, above those of ``used_ids`` too, so that a new stock never takes
+    over stored rows; sync times are NULL and created_at is ``now``.
     """
     unknown = new.join(registry.select("ticker"), "ticker", "left_anti")
-    start = registry.agg(F.coalesce(F.max("stock_id"), F.lit(0))).scalar()
+    ids = registry.select("stock_id")
+    if used_ids is not None:
+        ids = ids.union(used_ids.select("stock_id"))
+    start = ids.agg(F.coalesce(F.max("stock_id"), F.lit(0))).scalar()
     numbered = number_in_order(unknown, "ticker", start, "stock_id")
     flag = F.col("should_fetch") if "should_fetch" in new.columns else F.lit(True)
     created = numbered.select(
@@ -55,7 +61,9 @@ def add_new_stocks(registry: DataFrame, new: DataFrame, now: dt.datetime | None
     return registry.select(*REGISTRY_COLUMNS).unionByName(created)
 
 
-def stock_get_or_create(registry: DataFrame, resolved_tickers: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def stock_get_or_create(
+    registry: DataFrame, resolved_tickers: DataFrame, now: dt.datetime | None = None, used_ids: DataFrame | None = None
+) -> DataFrame:
     """Resolve tickers that have valid data: known stocks are reactivated and keep
     their name; unknown ones are created as '<TICKER> Inc'.
 
@@ -65,7 +73,7 @@ def stock_get_or_create(registry: DataFrame, resolved_tickers: DataFrame, now: d
     joined = registry.join(resolved.withColumn("_resolved", F.lit(True)), "ticker", "left")
     updated = _replace(joined, should_fetch=F.when(F.col("_resolved"), F.lit(True)).otherwise(F.col("should_fetch")))
     new = resolved.select("ticker", default_company_name(F.col("ticker")).alias("company_name"))
-    return add_new_stocks(updated, new, now)
+    return add_new_stocks(updated, new, now, used_ids)
 
 
 def stock_register(registry: DataFrame, requests: DataFrame, now: dt.datetime | None = None) -> DataFrame:
@@ -153,11 +161,6 @@ def deleted_ids(registry: DataFrame, tickers: list[str]) -> DataFrame:
     return registry.where(F.col("ticker").isin(names)).select("stock_id")
 
 
-def without_stocks(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose stock_id is not among ``ids``."""
-    return df.join(ids, "stock_id", "left_anti")
-
-
 # DuckDB statements of the registry updates, over the input tables, with the
 # default clock (2024-07-01 06:00 UTC) as created_at of new stocks.
 

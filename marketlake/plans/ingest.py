@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.tickers import default_company_name
 from marketlake.operators import balances as bal
-from marketlake.operators import payloads, quality, views
+from marketlake.operators import payloads, quality
 from marketlake.operators import registry as reg
 from marketlake.operators import prices as px
-from marketlake.operators.merge import incoming_rows, merge
+from marketlake.operators.merge import incoming_rows
 from marketlake.schemas import BALANCE_ENDPOINT, BALANCE_KEY, BALANCE_VALUES, PRICE_KEY, PRICE_VALUES, PRICES_ENDPOINT
 from marketlake.store import Store
 
@@ -54,10 +55,10 @@ def _resolve(store: Store, valid: DataFrame, now: dt.datetime | None, reactivate
     tickers = valid.select("ticker").distinct()
     current = store.registry()
     if reactivate:
-        updated = reg.stock_get_or_create(current, tickers, now)
+        updated = reg.stock_get_or_create(current, tickers, now, store.snapshot("used_ids"))
     else:
         new = tickers.select("ticker", F.concat(F.col("ticker"), F.lit(" Inc")).alias("company_name"))
-        updated = reg.add_new_stocks(current, new, now)
+        updated = reg.add_new_stocks(current, new, now, store.snapshot("used_ids"))
     return store.write_registry(updated)
 
 
@@ -69,6 +70,7 @@ def ingest_prices(
     validated = stage(store, "prices-validated", px.validated_price_entries(bronze))
     store.append_quarantine(quality.price_rejects(validated))
     report = stage(store, "prices-report", quality.price_load_report(bronze, validated))
+    store.append_outcomes(quality.load_outcomes(bronze, report))
     valid = px.valid_price_rows(validated)
     registry = _resolve(store, valid, now, reactivate)
     incoming = incoming_rows(valid, registry, PRICE_KEY, PRICE_VALUES)
@@ -84,6 +86,7 @@ def ingest_balance_sheets(
     validated = stage(store, "balances-validated", bal.validated_report_rows(bronze))
     store.append_quarantine(quality.balance_rejects(validated))
     report = stage(store, "balances-report", quality.balance_load_report(bronze, validated))
+    store.append_outcomes(quality.load_outcomes(bronze, report))
     valid = bal.valid_balance_rows(validated)
     registry = _resolve(store, valid, now, reactivate)
     incoming = incoming_rows(valid, registry, BALANCE_KEY, BALANCE_VALUES)
@@ -92,17 +95,24 @@ def ingest_balance_sheets(
 
 
 def latest_prices_from_responses(
-    responses: DataFrame, registry: DataFrame, prices: DataFrame, now: dt.datetime | None = None
+    responses: DataFrame, registry: DataFrame, prices: DataFrame
 ) -> DataFrame:
     """The latest valid price of every stock once all responses are merged.
 
-    The whole path of a price load as one lazy plan, with nothing written:
-    classify, flatten, type and validate the payloads, resolve tickers (new
-    stocks created, untracked ones reactivated), merge by version into the
-    stored prices and take the newest row per stock.
+    The result of a price load and a Gold refresh as one lazy plan, with nothing
+    written. The newest day of a ticker, and on that day the newest version, is the
+    maximum of one struct, so stored rows and valid entries meet in one aggregate.
     """
-    bronze = payloads.bronze_rows(responses.where(F.col("api_called") == PRICES_ENDPOINT))
+    bronze = payloads.bronze_rows(responses, PRICES_ENDPOINT)
     valid = px.valid_price_rows(px.validated_price_entries(bronze))
-    resolved = reg.stock_get_or_create(registry, valid.select("ticker"), now)
-    merged = merge(prices, incoming_rows(valid, resolved, PRICE_KEY, PRICE_VALUES), PRICE_KEY, PRICE_VALUES)
-    return views.gold_latest_prices(merged, resolved)
+    version = ["extracted_at", "response_id", "position"]
+    stored = prices.join(registry.select("stock_id", "ticker"), "stock_id").select(
+        "ticker",
+        F.struct("price_date", *[F.lit(None).cast(valid.schema[c].dataType).alias(c) for c in version], *PRICE_VALUES).alias("row"),
+    )
+    incoming = valid.select("ticker", F.struct("price_date", *version, *PRICE_VALUES).alias("row"))
+    latest = stored.union(incoming).groupBy("ticker").agg(F.max("row").alias("row"))
+    name = F.coalesce("company_name", default_company_name(F.col("ticker"))).alias("company_name")
+    return latest.join(registry.select("ticker", "company_name"), "ticker", "left").select(
+        "ticker", name, "row.price_date", *[f"row.{c}" for c in PRICE_VALUES]
+    )

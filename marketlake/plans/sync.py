@@ -57,6 +57,7 @@ def full_sync(store: Store, responses: DataFrame, now: dt.datetime | None = None
     due or not, then refresh both Gold snapshots. Stamps no sync time."""
     tracked = stage(store, "tracked", views.tracked(store.registry()).select("ticker"))
     count = tracked.count()
+    store.write_snapshot("synced_stocks", tracked.agg(F.count("*").alias("stocks")))
     mine = responses_of(responses, tracked)
     prices = ingest_prices(store, mine, now)
     balances = ingest_balance_sheets(store, mine, now)

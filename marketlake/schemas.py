@@ -153,10 +153,23 @@ GOLD_BALANCES_COLUMNS = [
 ]
 
 # The input tables of one store, by name.
+# What became of a loaded response.
+OUTCOMES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("api_called", T.StringType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("extracted_at", T.TimestampType()),
+    T.StructField("rows_loaded", T.LongType()),
+    T.StructField("rows_rejected", T.LongType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
 TABLES = {
     "api_responses": API_RESPONSES,
     "stock_registry": REGISTRY,
     "price_history": PRICES,
+    "price_archive": PRICES,
     "balance_history": BALANCES,
     "registry_requests": REGISTRY_REQUESTS,
 }

@@ -7,6 +7,7 @@ Layout under one root folder (shared by all executors):
   batch touches, so a rerun or a resumed stream adds nothing twice.
 - ``quarantine/``: rejected entries, partitioned by ``api_called``; appends
   anti-join on ``(bronze_id, position)``.
+- ``outcomes/``: per response, what its load kept and rejected, and why it failed.
 - ``prices/``, ``balances/``: the Silver facts with their hidden versions,
   partitioned by ``year``. A merge reads only the years its batch touches,
   stages the merged years, then overwrites just those partitions.
@@ -34,6 +35,7 @@ from marketlake.schemas import (
     BRONZE,
     GOLD_BALANCES_COLUMNS,
     GOLD_PRICES_COLUMNS,
+    OUTCOMES,
     PRICE_KEY,
     PRICE_VALUES,
     PRICES,
@@ -90,17 +92,24 @@ class Store:
         registry: DataFrame,
         prices: DataFrame | None = None,
         balances: DataFrame | None = None,
+        used_ids: DataFrame | None = None,
     ) -> "Store":
         """Create the folders and load the starting registry and facts.
 
         Starting facts get the lowest version, so any later valid response
-        replaces them.
+        replaces them. New stocks get ids above those of the registry and the
+        facts; ``used_ids`` names facts kept elsewhere that count as well.
         """
         self.spark.createDataFrame([], BRONZE_STORED).write.mode("overwrite").parquet(self.path("bronze"))
         self.spark.createDataFrame([], QUARANTINE_STORED).write.mode("overwrite").parquet(self.path("quarantine"))
         self.write_registry(registry)
         prices = prices if prices is not None else self.spark.createDataFrame([], PRICES)
         balances = balances if balances is not None else self.spark.createDataFrame([], BALANCES)
+        ids = prices.select("stock_id").union(balances.select("stock_id"))
+        if used_ids is not None:
+            ids = ids.union(used_ids.select("stock_id"))
+        self.write_snapshot("used_ids", ids.agg(F.max("stock_id").alias("stock_id")))
+        self.spark.createDataFrame([], OUTCOMES).write.mode("overwrite").parquet(self.path("outcomes"))
         self._write_facts("prices", with_stored_version(prices.select(*PRICES.fieldNames())), "price_date", PRICES_STORED)
         self._write_facts(
             "balances", with_stored_version(balances.select(*BALANCES.fieldNames())), "fiscal_date_ending", BALANCES_STORED
@@ -137,7 +146,8 @@ class Store:
             in_dates = in_dates | F.col("extract_date").isNull()
         stored_ids = stored.where(in_dates).select("response_id")
         fresh = staged.join(stored_ids, "response_id", "left_anti")
-        fresh.select(*BRONZE_STORED.fieldNames()).write.mode("append").partitionBy("api_called", "extract_date").parquet(
+        # Whole dates go to one task each, large ones to several, so that files are neither many nor huge.
+        fresh.select(*BRONZE_STORED.fieldNames()).hint("rebalance", "api_called", "extract_date").write.mode("append").partitionBy("api_called", "extract_date").parquet(
             self.path("bronze")
         )
         return staged.select(*BRONZE.fieldNames())
@@ -160,6 +170,17 @@ class Store:
             self.path("quarantine")
         )
 
+    # Outcomes of loads
+
+    def outcomes(self) -> DataFrame:
+        """What became of every response that was loaded, one row each."""
+        return self.spark.read.schema(OUTCOMES).parquet(self.path("outcomes"))
+
+    def append_outcomes(self, rows: DataFrame) -> None:
+        """Append the outcomes of responses that have none yet."""
+        fresh = rows.join(self.outcomes().select("response_id"), "response_id", "left_anti")
+        fresh.select(*OUTCOMES.fieldNames()).write.mode("append").parquet(self.path("outcomes"))
+
     # Snapshot tables
 
     def _log_path(self, name: str) -> str:
@@ -217,13 +238,6 @@ class Store:
     def gold_balances(self) -> DataFrame:
         return self.spark.read.schema(GOLD_BALANCES).parquet(self._latest_snapshot("gold_balances"))
 
-    def has_gold(self) -> bool:
-        try:
-            self._latest_snapshot("gold_prices")
-            return True
-        except Exception:
-            return False
-
     def write_gold(self, gold_prices: DataFrame, gold_balances: DataFrame) -> None:
         """Commit new Gold snapshots; readers keep the previous ones until each
         new one is complete."""

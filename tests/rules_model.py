@@ -259,7 +259,8 @@ def merged_prices(folder: str) -> dict[tuple, tuple]:
     """upsert_prices: stored rows, replaced per key by the newest valid entry."""
     registry = {r["ticker"]: r["stock_id"] for r in load(folder, "stock_registry")}
     valid = [v for v in validated_prices(folder) if v["reject_reason"] is None]
-    next_id = max(registry.values(), default=0)
+    used = [r["stock_id"] for t in ("price_history", "balance_history") for r in load(folder, t) if r["stock_id"] is not None]
+    next_id = max([*registry.values(), *used], default=0)
     # Both endpoints create stocks, in ascending ticker order.
     resolved = [*valid, *(v for v in validated_balances(folder) if v["reject_reason"] is None)]
     for ticker in sorted({v["ticker"] for v in resolved} - set(registry)):

@@ -41,7 +41,9 @@ def fresh(spark, tables, name, with_facts=True):
     store = Store(spark, new_run_folder(spark, name))
     if with_facts:
         return store.initialize(tables.stock_registry, tables.price_history, tables.balance_history)
-    return store.initialize(tables.stock_registry)
+    # New stocks get ids above those of the stored facts, whether the store holds these or not.
+    used = tables.price_history.select("stock_id").union(tables.balance_history.select("stock_id"))
+    return store.initialize(tables.stock_registry, used_ids=used)
 
 
 def test_rerun_changes_nothing(spark, tables):
@@ -160,3 +162,11 @@ def test_stores_on_one_folder_see_each_others_writes(spark, tables):
     for store, seen_by, n in ((one, other, 1), (other, one, 2), (one, other, 3)):
         store.write_snapshot("notes", spark.createDataFrame([(n,)], "n int"))
         assert [r.n for r in seen_by.snapshot("notes").collect()] == [n]
+
+
+def test_full_sync_keeps_count_and_outcomes(spark, tables):
+    store = fresh(spark, tables, "full")
+    result = sync.full_sync(store, tables.api_responses)
+    tracked = tables.stock_registry.where("should_fetch").count()
+    assert result.stocks == tracked == store.snapshot("synced_stocks").first().stocks
+    assert store.outcomes().count() == store.bronze().count() == store.outcomes().select("response_id").distinct().count()

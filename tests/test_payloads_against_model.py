@@ -87,3 +87,40 @@ def test_upsert_prices(spark, folder):
     got = {(r.stock_id, r.price_date): (r.open_price, r.high_price, r.low_price, r.close_price, r.volume)
            for r in jobs.upsert_prices(spark, folder).collect()}
     assert got == model.merged_prices(folder)
+
+
+def _version(v):
+    return v["extracted_at"] is not None, v["extracted_at"] or 0, v["response_id"]
+
+
+def test_price_revision_history(spark, folder):
+    values = ["open_price", "high_price", "low_price", "close_price", "volume"]
+    entries = {}
+    for v in sorted((v for v in model.validated_prices(folder) if v["reject_reason"] is None), key=_version):
+        known = entries.setdefault((v["ticker"], v["price_date"]), [])
+        row = tuple(v[c] for c in values)
+        if not known or known[-1] != row:
+            known.append(row)
+    got = {}
+    for r in jobs.price_revision_history(spark, folder).orderBy("revision").collect():
+        got.setdefault((r.ticker, r.price_date), []).append(tuple(r[c] for c in values))
+    assert got == entries
+
+
+def test_latest_prices_from_responses(spark, folder):
+    got = {r.ticker: (r.price_date, r.close_price, r.volume) for r in jobs.latest_prices_from_responses(spark, folder).collect()}
+    tickers = {r["stock_id"]: r["ticker"] for r in model.load(folder, "stock_registry")}
+    merged, want = model.merged_prices(folder), {}
+    for (stock, day), row in merged.items():
+        if stock in tickers and (tickers[stock] not in want or day > want[tickers[stock]][0]):
+            want[tickers[stock]] = (day, row[3], row[4])
+    assert {t: v for t, v in got.items() if t in tickers.values()} == want
+
+
+def test_load_run_history(spark, folder):
+    got = jobs.load_run_history(spark, folder).where("api_called = 'TIME_SERIES_DAILY'").collect()
+    report = model.price_load_report(folder)
+    assert sum(r.responses for r in got) == len(report)
+    assert sum(r.rows_loaded for r in got) == sum(r[2] for r in report.values())
+    assert {r.ticker for r in got if r.outcome == "LOADED"} == {r[0] for r in report.values() if r[4] == "LOADED"}
+    assert all(r.reason is None for r in got if r.outcome == "LOADED")

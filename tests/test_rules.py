@@ -12,6 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.functions import jsontext
 from marketlake.operators import balances as bal
 from marketlake.operators import merge, payloads, quality, registry, views
 from marketlake.operators import prices as px
@@ -295,3 +296,30 @@ def test_quarantine_summary(spark):
     quarantine = spark.createDataFrame(rows, "api_called string, ticker string, reject_reason string, bronze_id long")
     found = {tuple(row) for row in quality.quarantine_summary(quarantine).collect()}
     assert found == {("P", "ABC", "bad_type", 3, 2), ("P", "ABC ", "bad_type", 1, 1)}
+
+
+def test_vendor_message(spark):
+    # Bodies made up for this test.
+    cases = {
+        '{"Note": "slow down"}': "slow down",
+        '{"Note": null}': None,
+        '{"Information": 5}': None,
+        '{"Note": "later", "Error Message": "no such stock"}': "no such stock",
+        '{"Note": "later", "Error Message": null}': None,
+        '{"Meta Data": {"Note": "inside"}}': None,
+        "<html>": None,
+        "": None,
+        "[]": None,
+    }
+    bodies = spark.createDataFrame([(b,) for b in cases], "body string")
+    got = bodies.select("body", jsontext.vendor_message(F.col("body")).alias("message")).collect()
+    assert {r.body: r.message for r in got} == cases
+
+
+def test_new_ids_stay_above_stored_rows(spark):
+    now = "timestamp'2024-01-01' AS created_at"
+    known = spark.sql(f"SELECT 5L stock_id, 'AA' ticker, 'A' company_name, true should_fetch, null::timestamp last_price_sync_at, null::timestamp last_balance_sheet_sync_at, {now}")
+    tickers = spark.createDataFrame([("CC",), ("BB",)], "ticker string")
+    used = spark.createDataFrame([(9,), (None,)], "stock_id long")
+    out = registry.stock_get_or_create(known, tickers, used_ids=used)
+    assert {r.ticker: r.stock_id for r in out.collect()} == {"AA": 5, "BB": 10, "CC": 11}
