@@ -2,9 +2,8 @@
 
 Spark counts words and pairs of the training texts. The counts are stored as
 sorted arrays in the shared folder, cut into shards, and workers map them into
-memory to look up whole batches of texts by binary search. Pairs seen once shape
-the discounts and back-off weights but are not stored; their share of the
-probability goes to the lower order.
+memory to look up whole batches of texts by binary search. Every pair is stored,
+also those seen once.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 END = np.int64(-0x5E3779B97F4A7C15)
 
 SHARD_ROWS = 4_000_000
-STORED_FROM = 2
 CHUNK_TEXTS = 512
 
 
@@ -165,7 +163,7 @@ class Model:
         contexts = self._part(previous, "contexts", "u4", 4)
         count = self._pair_counts(_pairs(numbers, lengths, self.vocabulary.size))
         seen = np.maximum(contexts[:, 3], 1)
-        backed_off = contexts[:, 0] + contexts[:, 1:3] @ self.pair_discounts[2:]
+        backed_off = contexts[:, :3] @ self.pair_discounts[1:]
         own = (count - self.pair_discounts[np.minimum(count, 3).astype(int)]) / seen
         return np.where(contexts[:, 3] > 0, own + backed_off / seen * lower, lower)
 
@@ -195,7 +193,7 @@ def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def save_pairs(batches: Iterator[pd.DataFrame], folder: str, width: int) -> Iterator[pd.DataFrame]:
-    """Store the frequent pairs of one range of first words and sum up all of them.
+    """Store the pairs of one range of first words and sum up all of them.
 
     Per first word: how many second words it has once, twice and more often, and
     how often it occurs. Returns how many first words each second word has here
@@ -208,8 +206,8 @@ def save_pairs(batches: Iterator[pd.DataFrame], folder: str, width: int) -> Iter
         part, first = int(pairs[0] >> 32) // width, (pairs >> 32) % width
         np.add.at(contexts, (first, np.minimum(n, 3) - 1), 1)
         np.add.at(contexts, (first, 3), n.astype(np.uint32))
-        keys.append(pairs[n >= STORED_FROM])
-        counts.append(n[n >= STORED_FROM].astype(np.uint32))
+        keys.append(pairs)
+        counts.append(n.astype(np.uint32))
         yield pd.DataFrame({"word": [-1, -2, -3, -4], "n": np.bincount(np.minimum(n, 5), minlength=6)[1:5]})
         yield _counted("word", [pairs & 0xFFFFFFFF])
     if part is not None:

@@ -190,6 +190,33 @@ def test_language_model_base_score_and_whole_probability(docs):
     assert model.probabilities(after_one, np.full(size + 1, 2))[1::2].sum() == pytest.approx(1)
 
 
+def test_language_model_counts_every_pair(docs):
+    tokens = [[*WORD.findall((t or "").lower()), None] for t in TEXTS]
+    pairs = Counter(pair for own in tokens for pair in zip(["", *own], own))
+    seen, before = Counter(), Counter(word for _, word in pairs)
+    for (first, _), n in pairs.items():
+        seen[first] += n
+
+    def discount(counts):
+        kinds = Counter(counts.values())
+        found = language_model.discounts(np.array([kinds[k] for k in range(1, 5)]))
+        return lambda n: found[min(n, 3)]
+
+    of_pair, of_word = discount(pairs), discount(before)
+    spare = sum(map(of_word, before.values())) / len(pairs) / (len(before) + 1)
+    held_back = Counter()
+    for (first, _), n in pairs.items():
+        held_back[first] += of_pair(n)
+
+    def probability(first, word):
+        lower = (before[word] - of_word(before[word])) / len(pairs) + spare
+        return (pairs[first, word] - of_pair(pairs[first, word]) + held_back[first] * lower) / seen[first]
+
+    found = by_id(language_model.score(docs, language_model.train(docs.select("text"))))
+    for i, own in enumerate(tokens):
+        assert found[i].score == pytest.approx(sum(math.log10(probability(*pair)) for pair in zip(["", *own], own)))
+
+
 def test_licenses(spark):
     texts = ["Under the MIT License or the GNU General Public License.", "Licensed under CC BY-NC 4.0.", None, "license mit"]
     rows = by_id(license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
