@@ -21,6 +21,7 @@ from marketlake.llm.hashing import byte_array, gap_table, prefix_hashes, run_has
 # Words are runs of letters and digits; every byte beyond ASCII belongs to a word.
 GAPS = gap_table((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 
+# Words of a run; a shorter notice is one run.
 RUN_WORDS = 5
 NEAR_DIAGONALS = 3
 LEAST_LIKENESS = 0.8
@@ -39,7 +40,9 @@ NOTICES = (
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("all-rights-reserved", "all rights reserved no part of this publication may be reproduced"),
+    ("all-rights-reserved", "all rights reserved"),
 )
+RUN_LENGTHS = sorted({min(RUN_WORDS, len(text.split())) for _, text in NOTICES})
 
 
 class Words:
@@ -60,30 +63,36 @@ class Words:
         return [int(i) for i in likely if self[i : i + size] == phrase[:]]
 
 
-def notice_runs(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """Hash and position of every run of the notices; as large as the list of notices."""
-    rows = [
-        (notice, place, int(run))
-        for notice, (_, text) in enumerate(notices)
-        for place, run in enumerate(run_hashes(Words(text).hashes, RUN_WORDS).view(np.int64))
-    ]
-    return spark.createDataFrame(rows, "notice int, place int, run long")
+def notice_runs(spark: SparkSession) -> DataFrame:
+    """Hash, position and length of every run of the notices; as large as the list of notices."""
+    rows = []
+    for notice, (_, text) in enumerate(NOTICES):
+        words = Words(text).hashes
+        length = min(RUN_WORDS, len(words))
+        runs = run_hashes(words, length).view(np.int64)
+        rows += [(notice, length, place, int(run)) for place, run in enumerate(runs)]
+    return spark.createDataFrame(rows, "notice int, length int, place int, run long")
 
 
 def text_runs(texts: pd.Series) -> pd.Series:
-    return pd.Series([run_hashes(Words(text).hashes, RUN_WORDS).view(np.int64) for text in texts])
+    """For each length that the notices need, the hashes of all runs of a text."""
+    hashes = (Words(text).hashes for text in texts)
+    return pd.Series([[run_hashes(own, length).view(np.int64) for length in RUN_LENGTHS] for own in hashes])
 
 
 def voted_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, spans``: for every document with votes, notice and words of each likely span."""
-    runs = docs.select("doc_id", F.posexplode(F.pandas_udf(text_runs, "array<long>")("text")).alias("at", "run"))
+    by_length = docs.select("doc_id", F.explode(F.pandas_udf(text_runs, "array<array<long>>")("text")).alias("runs"))
+    runs = by_length.select("doc_id", F.posexplode("runs").alias("at", "run"))
     hits = runs.join(F.broadcast(notice_runs(docs.sparkSession)), "run")
-    diagonals = hits.withColumn("diagonal", F.col("at") - F.col("place")).groupBy("doc_id", "notice", "diagonal")
+    diagonals = hits.withColumn("diagonal", F.col("at") - F.col("place")).groupBy("doc_id", "notice", "length", "diagonal")
     votes = diagonals.agg(F.min("at").alias("first"), F.max("at").alias("last"))
     order = Window.partitionBy("doc_id", "notice").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > NEAR_DIAGONALS, F.lit(True))
+    # Short notices that follow each other directly are as far apart as they are long, and stay apart.
+    near = F.least(F.lit(NEAR_DIAGONALS), F.col("length") - 1)
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > near, F.lit(True))
     merged = votes.withColumn("band", F.sum(apart.cast("int")).over(order)).groupBy("doc_id", "notice", "band")
-    spans = merged.agg(F.min("first").alias("first"), (F.max("last") + RUN_WORDS).alias("end"))
+    spans = merged.agg(F.min("first").alias("first"), F.max(F.col("last") + F.col("length")).alias("end"))
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("notice", "first", "end"))).alias("spans"))
 
 

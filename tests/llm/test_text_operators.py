@@ -224,6 +224,13 @@ def test_licenses(spark):
     assert rows[1].labels == "cc-by-nc"
 
 
+def test_notice_of_three_words_is_found_by_itself(spark):
+    texts = ["Made up, 2020. All rights reserved.", "All rights reserved. " * 3, "All rights are given", "all rights", "reserved all rights"]
+    rows = by_id(license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [rows[i].labels for i in range(5)] == ["all-rights-reserved"] * 2 + [""] * 3
+    assert [(n.first_word, n.end_word) for n in rows[1].notices] == [(0, 3), (3, 6), (6, 9)]
+
+
 def test_url_rules(spark):
     urls = {
         "http://A.Example.NET/en/1?x": "allow", "http://example.net/de/": "block", "https://x.example.com/de/#a": "block",
