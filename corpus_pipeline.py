@@ -23,8 +23,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return near_dedup.keep_one_each(docs)
+    """One document of each group whose five-word shingles agree to 80 %.
+
+    With 48 bands of 8 rows a pair at a similarity of 0.8 is compared with probability 0.9998.
+    """
+    return near_dedup.keep_one_each(docs, length=5, percent=80, bands=48, rows=8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ candidates are linked only if their full shingle sets are similar enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -29,57 +30,53 @@ RING = 1 << 20
 # Shingles that one task compares at once; larger groups of candidates are cut into blocks.
 UNIT_SHINGLES = 2_000_000
 
-_permutations: list[np.ndarray] = []
 
+@cache
+def permutations(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The scattering permutation and the ranks, wrapped so that every shift is one slice of ``width``."""
+    seeded = np.random.default_rng(20240607)
+    scatter, ranks = (seeded.permutation(RING).astype(np.uint32) for _ in range(2))
+    return scatter, np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[:width]]), width)
 
-def permutations() -> list[np.ndarray]:
-    """The scattering permutation and the ranks, wrapped so that every shift is one slice."""
-    if not _permutations:
-        seeded = np.random.default_rng(20240607)
-        scatter, ranks = (seeded.permutation(RING).astype(np.uint32) for _ in range(2))
-        ranks = np.concatenate([ranks, ranks[: BANDS * ROWS]])
-        _permutations.extend([scatter, np.lib.stride_tricks.sliding_window_view(ranks, BANDS * ROWS)])
-    return _permutations
 
-
-def shingle_set(text: str | None, length: int = SHINGLE_WORDS) -> np.ndarray:
+def shingle_set(text: str | None, length: int) -> np.ndarray:
     """Sorted hashes of the distinct word runs; a shorter text is one run, an empty one none."""
     words = word_hashes(byte_array(text, lower=True))
     return np.unique(run_hashes(words, min(length, len(words)))) if len(words) else words
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    scatter, shifted = permutations()
+def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    scatter, shifted = permutations(bands * rows)
     places = scatter[shingles & np.uint64(RING - 1)]
-    signature = np.full(BANDS * ROWS, RING, dtype=np.uint32)
+    signature = np.full(bands * rows, RING, dtype=np.uint32)
     for i in range(0, len(places), 512):
         np.minimum(signature, shifted[places[i : i + 512]].min(axis=0), out=signature)
-    rows = signature.reshape(BANDS, ROWS).astype(np.uint64)
-    key = np.arange(BANDS, dtype=np.uint64)
-    for i in range(ROWS):
-        key = mix(key * np.uint64(RING + 7) + rows[:, i] + np.uint64(1))
+    ranks = signature.reshape(bands, rows).astype(np.uint64)
+    key = np.arange(bands, dtype=np.uint64)
+    for i in range(rows):
+        key = mix(key * np.uint64(RING + 7) + ranks[:, i] + np.uint64(1))
     return key.view(np.int64)
 
 
-def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _profiles(batches: Iterator[pd.DataFrame], length: int, bands: int, rows: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_set(text) for text in batch.text]
+        sets = [shingle_set(text, length) for text in batch.text]
         yield pd.DataFrame(
             {
                 "doc_id": batch.doc_id,
                 "n_shingles": [len(s) for s in sets],
                 "set_a": [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets],
                 "set_b": [int(mix(s ^ np.uint64(RING)).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                "bands": [band_keys(s) if len(s) else None for s in sets],
+                "bands": [band_keys(s, bands, rows) if len(s) else None for s in sets],
             }
         )
 
 
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sets(batches: Iterator[pd.DataFrame], length: int, bands: int, rows: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_set(text) for text in batch.text]
+        sets = [shingle_set(text, length) for text in batch.text]
         yield batch.drop(columns="text").assign(
-            shingles=[s.view(np.int64) for s in sets], bands=[band_keys(s) for s in sets]
+            shingles=[s.view(np.int64) for s in sets], bands=[band_keys(s, bands, rows) for s in sets]
         )
 
 
@@ -90,7 +87,7 @@ def _incidence(sets: list[np.ndarray], shared: np.ndarray) -> np.ndarray:
     return found
 
 
-def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs whose sets reach the similarity, counted on the full sets."""
     shared = np.intersect1d(np.unique(np.concatenate(left)), np.unique(np.concatenate(right)))
     common = np.rint(_incidence(left, shared) @ _incidence(right, shared).T).astype(np.int64)
@@ -98,7 +95,7 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], percent: int
     return np.nonzero(100 * common >= percent * (sizes - common))
 
 
-def links_in_unit(ids: np.ndarray, sets: list[np.ndarray], bands: np.ndarray) -> dict[int, int]:
+def links_in_unit(ids: np.ndarray, sets: list[np.ndarray], bands: np.ndarray, percent: int) -> dict[int, int]:
     """For every document linked to another one, a smaller linked id; larger components form a tree.
 
     Documents that already hang together are not compared again, and no pair is listed.
@@ -125,7 +122,8 @@ def links_in_unit(ids: np.ndarray, sets: list[np.ndarray], bands: np.ndarray) ->
                 for right in blocks[a:]:
                     if len({root(i) for i in (*left, *right)}) == 1:
                         continue
-                    for i, j in zip(*similar_pairs([sets[i] for i in left], [sets[j] for j in right]), strict=True):
+                    alike = similar_pairs([sets[i] for i in left], [sets[j] for j in right], percent)
+                    for i, j in zip(*alike, strict=True):
                         one, two = root(left[i]), root(right[j])
                         if one != two:
                             low, high = (one, two) if ids[one] < ids[two] else (two, one)
@@ -133,13 +131,13 @@ def links_in_unit(ids: np.ndarray, sets: list[np.ndarray], bands: np.ndarray) ->
     return {int(ids[i]): int(ids[root(i)]) for i in range(len(ids)) if root(i) != i}
 
 
-def _unit_links(unit: pd.DataFrame) -> pd.DataFrame:
+def _unit_links(unit: pd.DataFrame, percent: int) -> pd.DataFrame:
     sets = [s.view(np.uint64) for s in unit.shingles]
-    links = links_in_unit(unit.doc_id.to_numpy(), sets, np.stack(unit.bands.to_list()))
+    links = links_in_unit(unit.doc_id.to_numpy(), sets, np.stack(unit.bands.to_list()), percent)
     return pd.DataFrame({"u": list(links), "v": list(links.values())}, dtype="int64")
 
 
-def _links(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, groups: DataFrame, length: int, percent: int, bands: int, rows: int) -> DataFrame:
     """Verified links between the documents of each candidate group (``doc_id, n_shingles, grp``).
 
     Small groups share units of work; a large group is dealt into blocks, and
@@ -158,14 +156,25 @@ def _links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     shared = F.array(F.pmod(F.xxhash64("grp"), F.lit(units)).cast("string"))
     dealt = dealt.select("doc_id", F.when(F.col("blocks") > 1, pairs).otherwise(shared).alias("units"))
     texts = maybe_among(docs.select("doc_id", "text"), groups).join(dealt, "doc_id")
-    sets = texts.mapInPandas(_sets, "doc_id long, units array<string>, shingles array<long>, bands array<long>")
+    shingled = partial(_sets, length=length, bands=bands, rows=rows)
+    sets = texts.mapInPandas(shingled, "doc_id long, units array<string>, shingles array<long>, bands array<long>")
     by_unit = sets.select("doc_id", "shingles", "bands", F.explode("units").alias("unit")).groupBy("unit")
-    return by_unit.applyInPandas(_unit_links, "u long, v long")
 
+    def linked(unit: pd.DataFrame) -> pd.DataFrame:
+        return _unit_links(unit, percent)
+
+    return by_unit.applyInPandas(linked, "u long, v long")
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+
+def near_duplicates(
+    docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT, bands: int = BANDS, rows: int = ROWS
+) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row.
 
+    Texts are linked if their sets of runs of ``length`` words agree to ``percent``.
+    A pair at similarity s is compared with probability 1 - (1 - s**rows)**bands, so
+    a lower percentage needs fewer rows or more bands.
+
     Null and empty texts have no shingles and are linked with nothing. Rows with
     equal shingle sets are linked through one representative, so that copies are
     neither compared nor listed in pairs. Rows that share an id are one node; a
@@ -173,7 +182,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     profiles = stored(
         docs.select("doc_id", "text").mapInPandas(
-            _profiles, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+            partial(_profiles, length=length, bands=bands, rows=rows),
+            "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>",
         ),
         "near_profiles",
     )
@@ -188,7 +198,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("grp"))
     members = members.union(groups.select("component", "component").distinct())
     sizes = own.select("doc_id", "n_shingles").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    links = connected_components(_links(docs, stored(members.join(sizes, "doc_id"), "near_groups")))
+    candidates = stored(members.join(sizes, "doc_id"), "near_groups")
+    links = connected_components(_links(docs, candidates, length, percent, bands, rows))
     linked = profiles.join(first, same, "left").join(links, F.col("first_id") == F.col("node"), "left")
     component = F.coalesce("component", "first_id", "doc_id")
     return linked.select(
@@ -196,9 +207,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that a smaller id of their group stands for."""
-    dropped = stored(near_duplicates(docs).filter("not kept").select("doc_id").distinct(), "near_dropped")
+def keep_one_each(
+    docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT, bands: int = BANDS, rows: int = ROWS
+) -> DataFrame:
+    """The documents without those that a smaller id of their group stands for; see ``near_duplicates``."""
+    found = near_duplicates(docs, length, percent, bands, rows)
+    dropped = stored(found.filter("not kept").select("doc_id").distinct(), "near_dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

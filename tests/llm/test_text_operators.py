@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlake.llm import (
     common,
     exact_dedup,
@@ -91,6 +92,15 @@ def test_near_dedup_links_all_similar_texts(docs):
     assert [found[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
 
 
+def test_pipeline_drops_copies_that_share_four_fifths_of_their_five_word_runs(spark):
+    text = [f"word{i}" for i in range(1000)]
+    longer = text + [f"more{i}" for i in range(200)]
+    scattered = [f"new{i}" if i % 40 == 20 else word for i, word in enumerate(text)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([text, longer, scattered])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {0, 2}
+
+
 def test_map_of_ids_lets_partners_through_and_few_others(spark):
     rows = spark.range(-3000, 3000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
     wanted = rows.filter("doc_id % 7 = 0").select("doc_id")
