@@ -31,8 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out so that every source meets its share of words."""
-    return mixing.mix(docs)
+    """Whole documents, repeated or left out so that every source nearly meets its share of words."""
+    return mixing.mix(docs, whole_texts=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -155,12 +155,16 @@ def planned(docs: DataFrame, sources: Column | None = None, seed: int = SEED) ->
     return others.select(*columns, whole_slot.alias("part")).union(sorted_slot.select(*columns, part.alias("part")))
 
 
-def mix(docs: DataFrame, sources: Column | None = None, seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, sources: Column | None = None, seed: int = SEED, whole_texts: bool = False) -> DataFrame:
     """The mixed documents with the columns of ``docs``: repeated ones several times, others not at all.
 
     A document taken in part keeps its first words, with single blanks between them.
+    With ``whole_texts`` it is taken whole if at least half of it is due, else left,
+    and targets are met up to half of one document.
     """
     text, part = F.col("doc.text"), F.col("part")
+    if whole_texts:
+        part = F.when(2 * part >= F.col("size"), F.col("size")).otherwise(0)
     cut = F.array_join(F.slice(words_of(text), F.lit(1), part.cast("int")), " ")
     last = F.when(part == 0, F.array().cast("array<string>")).otherwise(F.array(F.when(part == F.col("size"), text).otherwise(cut)))
     copies = F.concat(F.array_repeat(text, F.col("whole").cast("int")), last)

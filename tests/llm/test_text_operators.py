@@ -173,6 +173,18 @@ def test_mixing_meets_the_targets(docs):
     assert sum(len(WORD.findall(t or "")) for t in mixed) == sum(taken.values())
 
 
+def test_pipeline_mixes_whole_texts(spark, docs):
+    plan = mixing.planned(docs).select("doc.source", "size", "targets", "part").collect()
+    assert any(0 < r.part < r.size for r in plan)
+    target, longest, taken = {r.source: r.targets[0] for r in plan}, Counter(), Counter()
+    for r in plan:
+        longest[r.source] = max(longest[r.source], r.size)
+    for r in corpus_pipeline.mix_sources(spark, docs, "").collect():
+        assert r.text == TEXTS[r.doc_id]
+        taken[r.source] += len(WORD.findall(r.text or ""))
+    assert all(abs(taken[s] - target[s]) <= longest[s] / 2 + 1 for s in target)
+
+
 def test_flow_serves_overlapping_sources_before_it_repeats():
     flow = mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 10, "b": 10})
     assert flow == {(("a",), "a"): 10, (("a", "b"), "a"): 0, (("a", "b"), "b"): 10}
