@@ -6,10 +6,12 @@ that may repeat are sorted:
 1. The 32-byte run with the smallest hash inside a 100-byte string is its anchor;
    equal strings have equal anchors. Neighbouring strings with one anchor form a
    block, of which there is about one for 35 bytes.
-2. A block that equals a block of an earlier document is repeated as a whole.
+2. A block that equals a block of an earlier document is repeated as a whole. Blocks
+   are equal if the hashes of their anchors and cryptographic digests of their bytes are.
 3. Where different blocks share an anchor, their strings may still be equal. Such
    blocks meet in one task, which sorts the suffixes by merging; two of them are
-   compared by binary search over prefix hashes, and equal ones byte by byte.
+   compared by their first bytes, then by binary search over prefix hashes, and equal
+   ones byte by byte.
 """
 
 from __future__ import annotations
@@ -24,18 +26,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import documents, stored
-from marketlake.llm.hashing import MIX_1, byte_array, mix, prefix_hashes, powers, stretch_hashes
+from marketlake.llm.hashing import MIX_1, byte_array, mix, prefix_hashes, powers
 
 STRING_BYTES = 100
 ANCHOR_BYTES = 32
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
-# Blocks whose strings a task sorts together; an anchor with more blocks is settled in parts.
+# Blocks whose strings a task sorts together; an anchor with more blocks is sorted in parts,
+# and what is left of the parts is compared as whole strings.
 SORTED_BLOCKS = 4096
 
 
 class Blocks(NamedTuple):
-    """Runs of string starts ``first`` .. ``end`` that share an anchor, with hashes of anchor and whole content."""
+    """Runs of string starts ``first`` .. ``end`` that share an anchor, with a hash of it and a digest of the whole content."""
 
     first: np.ndarray
     end: np.ndarray
@@ -61,8 +64,9 @@ def blocks_of(data: np.ndarray) -> Blocks:
     chosen = (least & LOW_HALF).astype(np.int64)
     first = np.concatenate([[0], np.flatnonzero(np.diff(chosen)) + 1])
     end = np.append(first[1:], n)
-    content = stretch_hashes(sums, first, end + STRING_BYTES - 1)
-    return Blocks(first, end, mix(anchors[chosen[first]]).view(np.int64), mix(content ^ (end - first).astype(np.uint64)).view(np.int64))
+    text = data.tobytes()
+    content = [hashlib.blake2b(text[f:e], digest_size=8).digest() for f, e in zip(first.tolist(), (end + STRING_BYTES - 1).tolist())]
+    return Blocks(first, end, mix(anchors[chosen[first]]).view(np.int64), np.frombuffer(b"".join(content), dtype=np.int64))
 
 
 class Suffixes:
@@ -71,6 +75,10 @@ class Suffixes:
     def __init__(self, data: np.ndarray) -> None:
         self.data, self.sums = data, prefix_hashes(data)
         self.down = powers(len(self.sums))[1]
+        # The first eight bytes of every suffix as one number, in the order of the bytes.
+        heads = np.zeros(len(data) + 7, dtype=np.uint8)
+        heads[: len(data)] = data
+        self.heads = np.ndarray(len(data), dtype=">u8", buffer=heads, strides=(1,)).astype(np.uint64)
 
     def _hash(self, at: np.ndarray, length: int) -> np.ndarray:
         return (self.sums[at + length] - self.sums[at]) * self.down[at]
@@ -90,9 +98,14 @@ class Suffixes:
 
     def before(self, a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """Whether each suffix of ``a`` sorts before that of ``b``; equal ones where ``ties`` is set."""
+        head_a, head_b = self.heads[a], self.heads[b]
+        ahead = head_a < head_b
+        alike = np.flatnonzero(head_a == head_b)
+        a, b = a[alike], b[alike]
         same = self.common(a, b)
         inside = np.minimum(same, STRING_BYTES - 1)
-        return np.where(same == STRING_BYTES, ties, self.data[a + inside] < self.data[b + inside])
+        ahead[alike] = np.where(same == STRING_BYTES, ties[alike], self.data[a + inside] < self.data[b + inside])
+        return ahead
 
     def sort(self, starts: np.ndarray) -> np.ndarray:
         """Order of the suffixes at ``starts``, equal ones in the order given.
@@ -161,8 +174,9 @@ def open_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_ranges(blocks: pd.DataFrame, complete: bool) -> pd.DataFrame:
     """Ranges of string starts that repeat an earlier string of these blocks.
 
-    If the blocks of an anchor are not complete, every string comes back by
-    itself with its digest, to be compared with those of the other parts.
+    If the blocks of an anchor are not complete, the strings that do not repeat an
+    earlier one come back as well, each by itself with its bytes, to be compared
+    with those of the other parts.
     """
     blocks = blocks.sort_values(["doc_id", "start"], kind="stable")
     buffer = Suffixes(np.frombuffer(b"".join(blocks.data), dtype=np.uint8))
@@ -171,19 +185,20 @@ def repeated_ranges(blocks: pd.DataFrame, complete: bool) -> pd.DataFrame:
     inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     places = np.repeat(np.cumsum(size) - size, counts) + inside
     ids, starts = np.repeat(blocks.doc_id.to_numpy(), counts), np.repeat(blocks.start.to_numpy(), counts) + inside
-    if not complete:
-        strings = [buffer.data[p : p + STRING_BYTES].tobytes() for p in places]
-        digests = [hashlib.blake2b(string, digest_size=16).digest() for string in strings]
-        return pd.DataFrame({"string": digests, "doc_id": ids, "start": starts, "end": starts + 1})
     # A string whose hash stands alone has no equal; only the others are sorted.
     _, group, count = np.unique(buffer.string_hashes(places), return_inverse=True, return_counts=True)
     likely = np.flatnonzero(count[group] > 1)
     order, same = buffer.repeated(places[likely])
     later = np.sort(likely[order[same]])
-    ids, starts = ids[later], starts[later]
-    cut = np.flatnonzero((np.diff(ids) != 0) | (np.diff(starts) != 1)) + 1
+    later_ids, later_starts = ids[later], starts[later]
+    cut = np.flatnonzero((np.diff(later_ids) != 0) | (np.diff(later_starts) != 1)) + 1
     first, last = np.append(0, cut)[: len(later)], np.append(cut, len(later))[: len(later)] - 1
-    return pd.DataFrame({"string": None, "doc_id": ids[first], "start": starts[first], "end": starts[last] + 1})
+    ranges = pd.DataFrame({"string": None, "doc_id": later_ids[first], "start": later_starts[first], "end": later_starts[last] + 1})
+    if complete:
+        return ranges
+    new = np.delete(np.arange(len(places)), later)
+    strings = [buffer.data[p : p + STRING_BYTES].tobytes() for p in places[new]]
+    return pd.concat([ranges, pd.DataFrame({"string": strings, "doc_id": ids[new], "start": starts[new], "end": starts[new] + 1})])
 
 
 def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

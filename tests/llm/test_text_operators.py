@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,15 +139,40 @@ def test_suffixes_are_sorted_by_content():
 
 
 def test_anchor_with_too_many_blocks_is_settled_in_parts():
-    import pandas as pd
-
     blocks = pd.DataFrame({"anchor": 1, "doc_id": [1, 2, 3], "start": 0, "data": [b"a" * 100, b"a" * 100, b"b" * 100]})
     parts = suffix_dedup.repeated_ranges(blocks, complete=False)
-    assert parts.string.nunique() == 2 and len(parts) == 3
+    assert parts.string.tolist() == [None, b"a" * 100, b"b" * 100] and parts.doc_id.tolist() == [2, 1, 3]
     whole = suffix_dedup.repeated_ranges(blocks, complete=True)
     assert whole[["doc_id", "start", "end"]].to_numpy().tolist() == [[2, 0, 1]]
 
 
+@pytest.mark.parametrize("most", [4096, 2])
+def test_suffix_dedup_survives_hash_collisions(docs, monkeypatch, most):
+    """With one hash for all anchors and few blocks sorted together, only equal bytes are removed."""
+    real = suffix_dedup.blocks_of
+    alike = lambda data: real(data)._replace(anchor=np.zeros(len(real(data).first), dtype=np.int64))
+    monkeypatch.setattr(suffix_dedup, "SORTED_BLOCKS", most)
+    texts = [t for t in TEXTS if t and len(t) < 2000][:60]
+    rows = []
+    for doc_id, text in enumerate(texts):
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        own = alike(data)
+        rows += [(int(a), doc_id, int(f), data[f : e + 99].tobytes()) for f, e, a in zip(own.first, own.end, own.anchor)]
+    blocks = pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "data"])
+    found = pd.concat(suffix_dedup.settle(iter([blocks])))
+    gone = {(r.doc_id, s) for r in found[found.string.isna()].itertuples() for s in range(r.start, r.end)}
+    single = found[found.string.notna()].sort_values(["doc_id", "start"])
+    gone |= {(r.doc_id, r.start) for r in single[single.duplicated("string")].itertuples()}
+    seen, want = set(), set()
+    for doc_id, text in enumerate(texts):
+        data = text.encode()
+        for start in range(len(data) - 99):
+            string = data[start : start + 100]
+            want |= {(doc_id, start)} if string in seen else set()
+            seen.add(string)
+    assert gone == want
+
+
 def test_packing_loses_no_token(docs):
     pieces = packing.pack(docs, packing.vocabulary_path(), window=64).collect()
     vocabulary = packing.encoding(packing.vocabulary_path())
