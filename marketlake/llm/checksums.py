@@ -60,18 +60,16 @@ _steps = [_first_steps()]  # for one block, two, four, ...
 
 
 def masked_checksums(strings: list[bytes]) -> np.ndarray:
-    """The masked CRC-32C of each byte string of at least four bytes."""
-    lengths = np.array([len(s) for s in strings])
-    if len(lengths) == 0 or lengths.min() < 4:
-        if len(lengths):
-            raise ValueError("a string of less than four bytes")
+    """The masked CRC-32C of each byte string."""
+    if not strings:
         return np.zeros(0, dtype=np.uint32)
-    ends = np.cumsum(-(-lengths // BLOCK))
+    lengths = np.array([len(s) for s in strings])
+    ends = np.cumsum(np.maximum(-(-lengths // BLOCK), 1))
     data = np.zeros(ends[-1] * BLOCK, dtype=np.uint8)  # zeros in front change nothing
     for string, end in zip(strings, (ends * BLOCK).tolist()):
         start = end - len(string)
         data[start:end] = np.frombuffer(string, dtype=np.uint8)
-        data[start : start + 4] ^= 0xFF
+        data[start : min(start + 4, end)] ^= 0xFF  # a checksum starts from four bytes of ones
     blocks = data.reshape(-1, BLOCK)
     values = np.empty(len(blocks), dtype=np.uint32)
     for i in range(0, len(blocks), BLOCKS_AT_ONCE):
@@ -84,5 +82,6 @@ def masked_checksums(strings: list[bytes]) -> np.ndarray:
             _steps.append(_move(_steps[-1], _steps[-1]))
         far = np.flatnonzero(behind >> i & 1)
         values[far] = _move(values[far], _steps[i])
-    crc = np.bitwise_xor.reduceat(values, ends - sizes) ^ ALL_ONES
+    unused = ALL_ONES >> (8 * np.minimum(lengths, 4)).astype(np.uint64)  # of these four, behind shorter strings
+    crc = (np.bitwise_xor.reduceat(values, ends - sizes) ^ unused ^ ALL_ONES).astype(np.uint32)
     return ((crc >> 15) | (crc << 17)) + np.uint32(MASK_DELTA)

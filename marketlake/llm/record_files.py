@@ -2,9 +2,10 @@
 
 A record is the length of its data as eight bytes, a masked CRC-32C of these, the
 data, and a masked CRC-32C of the data, all little-endian: the framing of TFRecord
-files, which many training frameworks read. The data are the 32-bit ids of one document.
+files, which many training frameworks read. The data are the ids of one document, two
+bytes each if the vocabulary has at most 65,536 tokens and else four.
 
-The index is a Parquet table with the file, offset and length of every record.
+The index is a Parquet table with the file, offset and length of every record and the width of its ids.
 Reading its rows in any order, in any number of tasks, reads the records in that order.
 """
 
@@ -16,6 +17,7 @@ import uuid
 from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
@@ -36,7 +38,7 @@ FRAME_BYTES = HEAD_BYTES + FOOT_BYTES
 RECORDS_AT_ONCE = 256
 READ_AT_ONCE = 1 << 22
 
-PLACED = "doc_id long, part int, file string, offset long, length long, place long"
+INDEX = "doc_id long, file string, offset long, length long, width int, start long"
 
 
 def framed(data: list[bytes]) -> list[bytes]:
@@ -58,7 +60,7 @@ def write_records(docs: DataFrame, vocabulary: str, folder: str, end_id: int = E
     """Write the ids of all documents to ``folder`` in ascending order of ``doc_id`` and return the index.
 
     Each document is closed by ``end_id``. Record files lie in ``records``, their names in
-    the order of the documents; the index, ``doc_id, file, offset, length, start``, lies in
+    the order of the documents; the index, ``doc_id, file, offset, length, width, start``, lies in
     ``index``. ``start`` counts the ids of all documents before. Null ids come first, null
     and empty texts are their end id alone, and rows that repeat an id are written each time.
     An empty table gives an empty index.
@@ -66,10 +68,9 @@ def write_records(docs: DataFrame, vocabulary: str, folder: str, end_id: int = E
     Each attempt of a task writes a file of its own and the index names those of the
     attempts that counted, so a lost executor leaves at most a file that no row names.
     """
-    end = end_id.to_bytes(ID_BYTES, "little")
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = word_ids(vocabulary).of_text
+        words = word_ids(vocabulary)
+        end = end_id.to_bytes(words.width, "little")
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}.tfrecord"
         files, path = FileSystem.from_uri(f"{folder}/records")
@@ -79,7 +80,7 @@ def write_records(docs: DataFrame, vocabulary: str, folder: str, end_id: int = E
             for batch in batches:
                 for first in range(0, batch.num_rows, RECORDS_AT_ONCE):
                     doc_ids, texts = batch.slice(first, RECORDS_AT_ONCE).columns
-                    records = framed([ids_of(text or b"") + end for text in texts.to_pylist()])
+                    records = framed([words.of_text(text or b"") + end for text in texts.to_pylist()])
                     if out is None:
                         files.create_dir(path)
                         out = files.open_output_stream(f"{path}/{name}")
@@ -89,13 +90,11 @@ def write_records(docs: DataFrame, vocabulary: str, folder: str, end_id: int = E
                         offsets.append(offset)
                         places.append(place)
                         offset += len(record)
-                        place += (len(record) - FRAME_BYTES) // ID_BYTES
+                        place += (len(record) - FRAME_BYTES) // words.width
                     lengths = [after - before for before, after in zip(offsets, [*offsets[1:], offset])]
-                    n = len(records)
-                    yield pa.RecordBatch.from_arrays(
-                        [doc_ids, pa.array([part] * n, pa.int32()), pa.array([name] * n), *map(pa.array, (offsets, lengths, places))],
-                        ["doc_id", "part", "file", "offset", "length", "place"],
-                    )
+                    same = [pa.array([value] * len(records), kind) for value, kind in ((part, "int32"), (name, "string"), (words.width, "int32"))]
+                    columns = [doc_ids, *same, *map(pa.array, (offsets, lengths, places))]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "file", "width", "offset", "length", "start"])
         finally:
             if out is not None:
                 out.close()
@@ -104,21 +103,22 @@ def write_records(docs: DataFrame, vocabulary: str, folder: str, end_id: int = E
     # The hash spreads rows that repeat one id; equal rows are alike, so a repeated task writes the same.
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = stored(ordered.mapInArrow(write, PLACED), "record_places")
+    in_files = "doc_id long, part int, file string, width int, offset long, length long, start long"
+    written = stored(ordered.mapInArrow(write, in_files), "record_places")
 
     # One row per file, however many documents there are.
-    totals = written.groupBy("part").agg(F.sum((F.col("length") - FRAME_BYTES) / ID_BYTES).cast("long").alias("total"))
+    totals = written.groupBy("part").agg(F.sum((F.col("length") - FRAME_BYTES) / F.col("width")).cast("long").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    start = (F.col("base") + F.col("place")).alias("start")
-    index = written.join(F.broadcast(bases), "part").select("doc_id", "file", "offset", "length", start)
+    start = (F.col("base") + F.col("start")).alias("start")
+    index = written.join(F.broadcast(bases), "part").select("doc_id", "file", "offset", "length", "width", start)
     index.write.parquet(f"{folder}/index")
     return read_index(docs.sparkSession, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every record of a folder written by ``write_records``."""
-    return spark.read.schema("doc_id long, file string, offset long, length long, start long").parquet(f"{folder}/index")
+    return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
@@ -147,7 +147,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         for rows in batches:
             for first in range(0, rows.num_rows, RECORDS_AT_ONCE):
                 batch = rows.slice(first, RECORDS_AT_ONCE)
-                doc_ids, starts, *places = batch.columns
+                doc_ids, starts, widths, *places = batch.columns
                 records = []
                 # Rows of one run of the loop mostly lie in one file, which stays open meanwhile.
                 for name, of_file in groupby(runs(list(zip(*(p.to_pylist() for p in places)))), key=lambda run: run[0]):
@@ -157,10 +157,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                             for length in lengths:
                                 records.append(data[at : at + length])
                                 at += length
-                ids = pa.array(unframed(records), pa.binary())
+                numbers = (np.frombuffer(d, dtype=f"<u{w}") for d, w in zip(unframed(records), widths.to_pylist()))
+                ids = pa.array([n.astype("<u4").tobytes() for n in numbers], pa.binary())
                 yield pa.RecordBatch.from_arrays([doc_ids, starts, ids], ["doc_id", "start", "ids"])
 
-    return index.select("doc_id", "start", "file", "offset", "length").mapInArrow(read, "doc_id long, start long, ids binary")
+    return index.select("doc_id", "start", "width", "file", "offset", "length").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def vocabulary_path() -> str:

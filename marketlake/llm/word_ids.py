@@ -18,10 +18,15 @@ WORDS_IN_MEMORY = 400_000
 
 
 class WordIds(dict):
-    """Ids, as 32-bit numbers, of the words met lately, by their UTF-8 bytes."""
+    """Ids of the words met lately, by their UTF-8 bytes.
+
+    Ids are little-endian numbers of ``width`` bytes: two if the whole vocabulary fits, else four.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.type = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.width = array(self.type).itemsize
         # How the vocabulary writes a letter before it merges: lower case, one sign for each byte.
         normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.written = str.maketrans({x: parts.pre_tokenize_str(normal.normalize_str(x))[0][0] for x in LETTERS})
@@ -38,14 +43,14 @@ class WordIds(dict):
     def encode(self, word: str) -> bytes:
         parts = LETTERS_THEN_SIGNS.fullmatch(word)
         if parts is None:
-            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            return array(self.type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         letters, signs = parts.groups()
         if signs:  # letters and signs never merge
             return self[letters.encode()] + self[signs.encode()]
-        return array("I", [token.id for token in self.tokenizer.model.tokenize(letters.translate(self.written))]).tobytes()
+        return array(self.type, [token.id for token in self.tokenizer.model.tokenize(letters.translate(self.written))]).tobytes()
 
     def of_text(self, text: bytes) -> bytes:
-        """Little-endian ids of a whole text, given in UTF-8."""
+        """Ids of a whole text, given in UTF-8."""
         if len(self) > WORDS_IN_MEMORY:  # words not met again before the next time are forgotten
             self.older = dict(self)
             self.clear()

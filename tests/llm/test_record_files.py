@@ -29,7 +29,7 @@ def plain_checksum(data: bytes) -> int:
 
 def test_checksums():
     rng = random.Random(2)
-    strings = [rng.randbytes(n) for n in (4, 5, 63, 64, 65, 128, 1000, 64 * 70 + 3)] + [bytes(300), b"123456789"]
+    strings = [rng.randbytes(n) for n in (0, 1, 2, 3, 4, 5, 63, 64, 65, 128, 1000, 64 * 70 + 3)] + [bytes(300), b"123456789"]
     assert masked_checksums(strings).tolist() == [plain_checksum(s) for s in strings]
     assert masked_checksums([]).tolist() == []
 
@@ -50,7 +50,7 @@ def test_word_by_word_ids_are_those_of_the_whole_text():
     whole, by_word = Tokenizer.from_file(path), WordIds(path)
     for text in invented_texts():
         want = whole.encode(text, add_special_tokens=False).ids
-        assert by_word.of_text(text.encode()) == struct.pack(f"<{len(want)}I", *want), repr(text[:50])
+        assert by_word.of_text(text.encode()) == struct.pack(f"<{len(want)}H", *want), repr(text[:50])
 
 
 @pytest.fixture(scope="module")
@@ -103,7 +103,7 @@ def test_damage_is_noticed(spark, tmp_path):
         file.write(b"\x07")
     with pytest.raises(PythonException, match="damaged"):
         record_files.read_records(index, folder).collect()
-    assert os.path.getsize(name) == 12 + 3 * 4 + 4
+    assert os.path.getsize(name) == 12 + 3 * 2 + 4
 
 
 def test_empty_table(spark, tmp_path):
