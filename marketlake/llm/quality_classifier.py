@@ -169,10 +169,10 @@ def classify(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Da
         judged = counts is not None and counts.good.sum() > 0
         prior = estimated_prior(counts["all"].to_numpy(), counts.good.to_numpy()) if judged else FIRST_PRIOR
         model = _fitted(known, prior, fit_rows)
-        # One half is the score that a share of ``prior`` of all texts reaches.
+        # One half is the score that about a share of ``prior`` of all texts reaches.
         counts = _logit_counts(known, model)
-        reached = np.cumsum(counts["all"]) >= prior * counts["all"].sum()
-        model.weights[0] -= (counts.step[reached].iloc[0] - 0.5) * LOGIT_STEP
+        above = np.cumsum(counts["all"].to_numpy()) / counts["all"].sum()
+        model.weights[0] -= (counts.step.iloc[np.argmin(np.abs(above - prior))] - 0.5) * LOGIT_STEP
 
         @F.pandas_udf("double")
         def score(batch: pd.Series) -> pd.Series:
