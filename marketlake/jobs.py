@@ -228,33 +228,30 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 # Jobs that write a store
 
 
-def new_store(spark: SparkSession, folder: str, name: str, with_facts: bool = True, new_stocks: bool = False) -> Store:
-    """A fresh store seeded with the folder's registry and (optionally) facts.
+def new_store(spark: SparkSession, folder: str, name: str, *facts: str, new_stocks: bool = False) -> Store:
+    """A fresh store seeded with the folder's registry and the fact tables named in ``facts``.
 
-    A job that creates stocks without copying the facts sets ``new_stocks``, so
-    that no new id is one of the folder's stored rows.
+    A job that creates stocks sets ``new_stocks``, so that no new id is one of the
+    folder's stored rows, whether these are copied or not.
     """
     t = _tables(spark, folder)
+    stored = {"prices": t.price_history, "balances": t.balance_history}
+    ids = stored["prices"].select("stock_id").union(stored["balances"].select("stock_id"))
     store = Store(spark, new_run_folder(spark, name))
-    if with_facts:
-        return store.initialize(t.stock_registry, t.price_history, t.balance_history)
-    used = t.price_history.select("stock_id").union(t.balance_history.select("stock_id")) if new_stocks else None
-    return store.initialize(t.stock_registry, used_ids=used)
+    return store.initialize(t.stock_registry, **{fact: stored[fact] for fact in facts}, used_ids=ids if new_stocks else None)
 
 
 def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
-    store = new_store(spark, folder, "bronze_append", with_facts=False)
+    store = new_store(spark, folder, "bronze_append")
     store.append_bronze(payloads.bronze_rows(_tables(spark, folder).api_responses))
     return store.bronze()
 
 
 def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
-    store = new_store(spark, folder, "quarantine_rows", with_facts=False)
-    bronze = ingest.land(store, _tables(spark, folder).api_responses)
-    prices = ingest.stage(store, "prices-validated", px.validated_price_entries(bronze))
-    store.append_quarantine(quality.price_rejects(prices))
-    balances = ingest.stage(store, "balances-validated", bal.validated_report_rows(bronze))
-    store.append_quarantine(quality.balance_rejects(balances))
+    store = new_store(spark, folder, "quarantine_rows")
+    for endpoint in (ingest.PRICES, ingest.BALANCES):
+        _, entries = ingest.validated(store, _tables(spark, folder).api_responses, endpoint)
+        store.append_quarantine(endpoint.rejects(entries))
     return store.quarantine()
 
 
@@ -263,63 +260,64 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_run_history(spark: SparkSession, folder: str) -> DataFrame:
-    store = new_store(spark, folder, "load_run_history", with_facts=False)
+    store = new_store(spark, folder, "load_run_history")
     for endpoint, report in ((PRICES_ENDPOINT, price_load_report), (BALANCE_ENDPOINT, balance_load_report)):
         store.append_outcomes(quality.load_outcomes(_bronze(spark, folder, endpoint), report(spark, folder)))
     return quality.load_run_history(store.outcomes())
 
 
 def ingest_prices(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = new_store(spark, folder, "ingest_prices")
+    store = new_store(spark, folder, "ingest_prices", "prices", new_stocks=True)
     ingest.ingest_prices(store, _tables(spark, folder).api_responses, now)
     return store.prices()
 
 
 def ingest_balance_sheets(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = new_store(spark, folder, "ingest_balance_sheets")
+    store = new_store(spark, folder, "ingest_balance_sheets", "balances", new_stocks=True)
     ingest.ingest_balance_sheets(store, _tables(spark, folder).api_responses, now)
     return store.balances()
 
 
 def _resolve_stocks(store: Store, api_responses: DataFrame, now: dt.datetime | None) -> DataFrame:
-    """Create or reactivate the stock of every ticker with a valid row from either endpoint.
+    """Create or reactivate the stock of every ticker with a valid row from either endpoint."""
+    tickers = [_valid_tickers(store, api_responses, endpoint) for endpoint in (ingest.PRICES, ingest.BALANCES)]
+    return ingest.resolve(store, tickers[0].union(tickers[1]).distinct(), now)
 
-    Each endpoint's tickers are stored by themselves, so that no plan holds both parses.
-    """
-    prices = px.validated_price_entries(payloads.bronze_rows(api_responses, PRICES_ENDPOINT))
-    balances = bal.validated_report_rows(payloads.bronze_rows(api_responses, BALANCE_ENDPOINT))
-    of_prices = ingest.stage(store, "price-tickers", px.valid_price_rows(prices).select("ticker").distinct())
-    of_balances = ingest.stage(store, "balance-tickers", bal.valid_balance_rows(balances).select("ticker").distinct())
-    resolved = of_prices.union(of_balances).distinct()
-    return store.write_registry(reg.stock_get_or_create(store.registry(), resolved, now, store.snapshot("used_ids")))
+
+def _valid_tickers(store: Store, api_responses: DataFrame, endpoint: ingest.Endpoint) -> DataFrame:
+    """Tickers with a valid row from one endpoint, stored by themselves so that no plan holds both parses."""
+    entries = endpoint.validate(payloads.bronze_rows(api_responses, endpoint.api_called))
+    return ingest.stage(store, "tickers", endpoint.valid_rows(entries).select("ticker").distinct())
 
 
-def _merged(spark: SparkSession, folder: str, name: str, load: Callable, now: dt.datetime | None) -> tuple[Store, ingest.LoadResult]:
+def _merged(spark: SparkSession, folder: str, name: str, fact: str, now: dt.datetime | None) -> tuple[Store, ingest.LoadResult]:
     """Merge one endpoint's responses into the stored rows, with the ids that both endpoints together give."""
     api_responses = _tables(spark, folder).api_responses
-    store = new_store(spark, folder, name)
-    _resolve_stocks(store, api_responses, now)
-    return store, load(store, api_responses, now, append_bronze=False)
+    store = new_store(spark, folder, name, fact, new_stocks=True)
+    endpoint, other = (ingest.PRICES, ingest.BALANCES) if fact == "prices" else (ingest.BALANCES, ingest.PRICES)
+    bronze, entries = ingest.validated(store, api_responses, endpoint, append_bronze=False)
+    tickers = endpoint.valid_rows(entries).select("ticker").union(_valid_tickers(store, api_responses, other)).distinct()
+    return store, ingest.load(store, bronze, entries, endpoint, ingest.resolve(store, tickers, now))
 
 
 def upsert_prices(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    return _merged(spark, folder, "upsert_prices", ingest.ingest_prices, now)[0].prices()
+    return _merged(spark, folder, "upsert_prices", "prices", now)[0].prices()
 
 
 def upsert_balance_sheets(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    return _merged(spark, folder, "upsert_balance_sheets", ingest.ingest_balance_sheets, now)[0].balances()
+    return _merged(spark, folder, "upsert_balance_sheets", "balances", now)[0].balances()
 
 
 def price_merge_changes(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    return _merged(spark, folder, "price_merge_changes", ingest.ingest_prices, now)[1].changes
+    return _merged(spark, folder, "price_merge_changes", "prices", now)[1].changes
 
 
 def balance_merge_changes(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    return _merged(spark, folder, "balance_merge_changes", ingest.ingest_balance_sheets, now)[1].changes
+    return _merged(spark, folder, "balance_merge_changes", "balances", now)[1].changes
 
 
 def full_sync(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = new_store(spark, folder, "full_sync")
+    store = new_store(spark, folder, "full_sync", "prices", "balances")
     sync.full_sync(store, _tables(spark, folder).api_responses, now)
     return store.gold_prices()
 
@@ -327,7 +325,7 @@ def full_sync(spark: SparkSession, folder: str, now: dt.datetime | None = None)
 def incremental_price_sync(
     spark: SparkSession, folder: str, now: dt.datetime | None = None, stamp_errors: bool = True
 ) -> DataFrame:
-    store = new_store(spark, folder, "incremental_price_sync")
+    store = new_store(spark, folder, "incremental_price_sync", "prices", "balances")
     sync.incremental_price_sync(store, _tables(spark, folder).api_responses, now or DEFAULT_NOW, stamp_errors)
     return store.registry()
 
@@ -335,7 +333,7 @@ def incremental_price_sync(
 def incremental_balance_sync(
     spark: SparkSession, folder: str, now: dt.datetime | None = None, stamp_errors: bool = True
 ) -> DataFrame:
-    store = new_store(spark, folder, "incremental_balance_sync")
+    store = new_store(spark, folder, "incremental_balance_sync", "balances", new_stocks=True)
     sync.incremental_balance_sync(store, _tables(spark, folder).api_responses, now or DEFAULT_NOW, stamp_errors)
     return store.registry()
 
@@ -343,7 +341,7 @@ def incremental_balance_sync(
 def _replayed(spark: SparkSession, folder: str, name: str, prices: bool, balances: bool) -> Store:
     """A store whose Bronze holds the folder's responses and whose facts were
     rebuilt from that Bronze alone."""
-    store = new_store(spark, folder, name, with_facts=False, new_stocks=True)
+    store = new_store(spark, folder, name, new_stocks=True)
     store.append_bronze(payloads.bronze_rows(_tables(spark, folder).api_responses))
     sync.replay(store, prices=prices, balances=balances)
     return store
@@ -358,27 +356,27 @@ def replay_balance_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    store = new_store(spark, folder, "gold_refresh")
+    store = new_store(spark, folder, "gold_refresh", "prices", "balances")
     return sync.gold_refresh(store)
 
 
 def stock_get_or_create(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = new_store(spark, folder, "stock_get_or_create", with_facts=False, new_stocks=True)
+    store = new_store(spark, folder, "stock_get_or_create", new_stocks=True)
     return _resolve_stocks(store, _tables(spark, folder).api_responses, now)
 
 
 def stock_register(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = new_store(spark, folder, "stock_register", with_facts=False)
+    store = new_store(spark, folder, "stock_register")
     return store.write_registry(reg.stock_register(store.registry(), _tables(spark, folder).registry_requests, now))
 
 
 def stock_untrack(spark: SparkSession, folder: str) -> DataFrame:
-    store = new_store(spark, folder, "stock_untrack", with_facts=False)
+    store = new_store(spark, folder, "stock_untrack")
     return store.write_registry(reg.stock_untrack(store.registry(), _tables(spark, folder).registry_requests))
 
 
 def apply_registry_requests(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = new_store(spark, folder, "apply_registry_requests", with_facts=False)
+    store = new_store(spark, folder, "apply_registry_requests")
     return store.write_registry(
         reg.apply_registry_requests(store.registry(), _tables(spark, folder).registry_requests, now)
     )
@@ -386,14 +384,14 @@ def apply_registry_requests(spark: SparkSession, folder: str, now: dt.datetime |
 
 def mark_price_synced(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     report = price_load_report(spark, folder)
-    store = new_store(spark, folder, "mark_price_synced", with_facts=False)
+    store = new_store(spark, folder, "mark_price_synced")
     stamped = reg.stamped_tickers(report)
     return store.write_registry(reg.mark_synced(store.registry(), stamped, "last_price_sync_at", now or DEFAULT_NOW))
 
 
 def mark_balance_synced(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     report = balance_load_report(spark, folder)
-    store = new_store(spark, folder, "mark_balance_synced", with_facts=False)
+    store = new_store(spark, folder, "mark_balance_synced")
     stamped = reg.stamped_tickers(report)
     return store.write_registry(
         reg.mark_synced(store.registry(), stamped, "last_balance_sheet_sync_at", now or DEFAULT_NOW)
@@ -401,7 +399,7 @@ def mark_balance_synced(spark: SparkSession, folder: str, now: dt.datetime | Non
 
 
 def stock_delete_cascade(spark: SparkSession, folder: str, tickers: list[str] | None = None) -> DataFrame:
-    store = new_store(spark, folder, "stock_delete_cascade")
+    store = new_store(spark, folder, "stock_delete_cascade", "prices", "balances")
     store.delete_stocks(reg.deleted_ids(store.registry(), tickers if tickers is not None else ["QJX"]))
     return store.prices()
 
@@ -410,7 +408,7 @@ def stock_delete_cascade(spark: SparkSession, folder: str, tickers: list[str] |
 
 
 def _stream(spark: SparkSession, folder: str, name: str, after_batch=None, max_files_per_trigger: int | None = None) -> Store:
-    store = new_store(spark, folder, name)
+    store = new_store(spark, folder, name, "prices", "balances")
     source = stream_table(spark, folder, "api_responses", max_files_per_trigger)
     query = streaming.start_ingest(store, source, store.path("_checkpoint"), after_batch=after_batch)
     streaming.run_to_completion(query)

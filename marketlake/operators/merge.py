@@ -58,6 +58,14 @@ def incoming_rows(valid: DataFrame, registry: DataFrame, key: list[str], values:
     return valid.join(stocks, "ticker", "inner").select(*key, *values, response_version().alias(VERSION))
 
 
+def newer_keys(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
+    """Keys whose newest incoming row is newer than the stored one, or that are not stored; only keys and versions are read."""
+    versions = stored.select(*key, F.col(VERSION).alias("was"), F.lit(None).cast(incoming.schema[VERSION].dataType).alias("now"))
+    versions = versions.union(incoming.select(*key, F.lit(None).cast(stored.schema[VERSION].dataType), F.col(VERSION)))
+    newest = versions.groupBy(*key).agg(F.max("was").alias("was"), F.max("now").alias("now"))
+    return newest.where(F.col("now").isNotNull() & (F.col("was").isNull() | (F.col("now") > F.col("was")))).select(*key)
+
+
 def merge_with_changes(stored: DataFrame, incoming: DataFrame, key: list[str], values: list[str]) -> DataFrame:
     """Per key: the winning row (key, values, _version) plus ``_change``.
 

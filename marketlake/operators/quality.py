@@ -18,7 +18,7 @@ NO_VALID_ROWS_REASON = "Data schema changed or invalid"
 
 
 def price_rejects(validated_prices: DataFrame, api_called: str = PRICES_ENDPOINT) -> DataFrame:
-    """Quarantine rows of the rejected kept price entries."""
+    """Quarantine rows of the rejected kept price entries, with the time of their response."""
     return validated_prices.where(F.col("reject_reason").isNotNull()).select(
         F.col("response_id").alias("bronze_id"),
         F.lit(api_called).alias("api_called"),
@@ -28,11 +28,12 @@ def price_rejects(validated_prices: DataFrame, api_called: str = PRICES_ENDPOINT
         "raw_date",
         F.col("entry").alias("raw_record"),
         "reject_reason",
+        "extracted_at",
     )
 
 
 def balance_rejects(validated_reports: DataFrame, api_called: str = BALANCE_ENDPOINT) -> DataFrame:
-    """Quarantine rows of the rejected balance-sheet reports."""
+    """Quarantine rows of the rejected balance-sheet reports, with the time of their response."""
     return validated_reports.where(F.col("reject_reason").isNotNull()).select(
         F.col("response_id").alias("bronze_id"),
         F.lit(api_called).alias("api_called"),
@@ -42,6 +43,7 @@ def balance_rejects(validated_reports: DataFrame, api_called: str = BALANCE_ENDP
         F.col("raw_fiscal_date_ending").alias("raw_date"),
         F.col("report").alias("raw_record"),
         "reject_reason",
+        "extracted_at",
     )
 
 

@@ -2,19 +2,19 @@
 
 Layout under one root folder (shared by all executors):
 
-- ``bronze/``: append-only raw responses, partitioned by ``api_called`` and
-  ``extract_date``. Appends anti-join on ``response_id`` against the dates the
-  batch touches, so a rerun or a resumed stream adds nothing twice.
-- ``quarantine/``: rejected entries, partitioned by ``api_called``; appends
-  anti-join on ``(bronze_id, position)``.
-- ``outcomes/``: per response, what its load kept and rejected, and why it failed.
-- ``prices/``, ``balances/``: the Silver facts with their hidden versions,
-  partitioned by ``year``. A merge reads only the years its batch touches,
-  stages the merged years, then overwrites just those partitions.
-- ``registry/``, ``gold_prices/``, ``gold_balances/``: small tables written
+- ``bronze/``, ``quarantine/``, ``outcomes/``: raw responses, rejected entries, and
+  per response what its load kept and why it failed. All are append-only and
+  partitioned by ``api_called`` and ``extract_date``. An append looks for keys that are stored
+  already in the dates of its batch only, and leaves those rows out, so a rerun or
+  a resumed stream adds nothing twice.
+- ``prices/``, ``balances/``: the Silver facts with their hidden versions, in a folder per
+  load and ``year``. A merge writes the years whose rows it changes once, into a new
+  folder, and commits a new list of the folder that counts for each year.
+- ``registry/``, ``gold_prices/``, ``gold_balances/``, the lists of years: small tables written
   as whole snapshots. A snapshot is first written completely into a new
   folder, then committed by appending one row to the table's ``_log``;
   readers take the newest committed snapshot, so they never see a partial one.
+  A row may also name the micro-batch of a stream that it finishes.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.operators.merge import VERSION, merge_with_changes, with_stored_version
+from marketlake.operators.merge import VERSION, merge_with_changes, newer_keys, with_stored_version
 from marketlake.schemas import (
     BALANCE_KEY,
     BALANCE_VALUES,
@@ -54,7 +54,11 @@ LOG_SCHEMA = T.StructType([
     T.StructField("snapshot", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("sequence", T.LongType()),
+    T.StructField("stream", T.StringType()),
+    T.StructField("batch", T.LongType()),
 ])
+YEAR_FOLDERS = "year int, folder string"
+NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
@@ -62,7 +66,8 @@ def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 
 
 BRONZE_STORED = _with(BRONZE, T.StructField("extract_date", T.DateType()))
-QUARANTINE_STORED = QUARANTINE
+QUARANTINE_STORED = _with(QUARANTINE, T.StructField("extract_date", T.DateType()))
+OUTCOMES_STORED = _with(OUTCOMES, T.StructField("extract_date", T.DateType()))
 PRICES_STORED = _with(PRICES, T.StructField(VERSION, VERSION_TYPE), T.StructField("year", T.IntegerType()))
 BALANCES_STORED = _with(BALANCES, T.StructField(VERSION, VERSION_TYPE), T.StructField("year", T.IntegerType()))
 _FIELDS = {f.name: f for f in list(REGISTRY.fields) + list(PRICES.fields) + list(BALANCES.fields)}
@@ -100,8 +105,8 @@ class Store:
         replaces them. New stocks get ids above those of the registry and the
         facts; ``used_ids`` names facts kept elsewhere that count as well.
         """
-        self.spark.createDataFrame([], BRONZE_STORED).write.mode("overwrite").parquet(self.path("bronze"))
-        self.spark.createDataFrame([], QUARANTINE_STORED).write.mode("overwrite").parquet(self.path("quarantine"))
+        for name, schema in (("bronze", BRONZE_STORED), ("quarantine", QUARANTINE_STORED), ("outcomes", OUTCOMES_STORED)):
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
         self.write_registry(registry)
         prices = prices if prices is not None else self.spark.createDataFrame([], PRICES)
         balances = balances if balances is not None else self.spark.createDataFrame([], BALANCES)
@@ -109,17 +114,33 @@ class Store:
         if used_ids is not None:
             ids = ids.union(used_ids.select("stock_id"))
         self.write_snapshot("used_ids", ids.agg(F.max("stock_id").alias("stock_id")))
-        self.spark.createDataFrame([], OUTCOMES).write.mode("overwrite").parquet(self.path("outcomes"))
-        self._write_facts("prices", with_stored_version(prices.select(*PRICES.fieldNames())), "price_date", PRICES_STORED)
-        self._write_facts(
-            "balances", with_stored_version(balances.select(*BALANCES.fieldNames())), "fiscal_date_ending", BALANCES_STORED
-        )
+        for name, rows, schema, date_column in (
+            ("prices", prices, PRICES_STORED, "price_date"),
+            ("balances", balances, BALANCES_STORED, "fiscal_date_ending"),
+        ):
+            versioned = with_stored_version(rows).withColumn("year", F.year(date_column))
+            self._write_years(name, versioned.select(*schema.fieldNames()), {})
         return self
 
-    def _write_facts(self, name: str, rows: DataFrame, date_column: str, schema: T.StructType) -> None:
-        rows = rows.withColumn("year", F.year(date_column))
-        ordered = rows.select(*schema.fieldNames())
-        ordered.write.mode("overwrite").partitionBy("year").parquet(self.path(name))
+    # Append-only tables
+
+    def _append_new(self, name: str, rows: DataFrame, schema: T.StructType, key: list[str]) -> None:
+        """Append the rows whose ``key`` is not stored yet.
+
+        The rows of one response always have the same date, so only the dates of the batch are read.
+        """
+        batch = rows.withColumn("extract_date", F.to_date("extracted_at")).select(*schema.fieldNames())
+        dates = [r[0] for r in batch.select("extract_date").distinct().collect()]
+        if not dates:
+            return
+        in_dates = F.col("extract_date").isin([d for d in dates if d is not None])
+        if None in dates:
+            in_dates = in_dates | F.col("extract_date").isNull()
+        stored = self.spark.read.schema(schema).parquet(self.path(name)).where(in_dates).select(*key)
+        fresh = batch.join(stored, key, "left_anti").dropDuplicates(key)
+        # Whole dates go to one task each, large ones to several, so that files are neither many nor huge.
+        spread = fresh.hint("rebalance", "api_called", "extract_date")
+        spread.write.mode("append").partitionBy("api_called", "extract_date").parquet(self.path(name))
 
     # Bronze
 
@@ -128,29 +149,12 @@ class Store:
         return self.spark.read.schema(BRONZE_STORED).parquet(self.path("bronze")).select(*BRONZE.fieldNames())
 
     def append_bronze(self, rows: DataFrame) -> DataFrame:
-        """Append Bronze rows whose ``response_id`` is not stored yet.
-
-        Only the partitions of the batch's extraction dates are read to find
-        stored ids (a response keeps its extraction time when landed again).
-        Returns the rows of the batch, as stored.
-        """
-        batch = rows.withColumn("extract_date", F.to_date("extracted_at"))
+        """Append Bronze rows whose ``response_id`` is not stored yet; returns the rows of the batch, as stored."""
         staged_path = self._staging("bronze")
-        batch.write.parquet(staged_path)
-        staged = self.spark.read.schema(BRONZE_STORED).parquet(staged_path)
-        dates = [r[0] for r in staged.select("extract_date").distinct().collect()]
-        known_dates = [d for d in dates if d is not None]
-        stored = self.spark.read.schema(BRONZE_STORED).parquet(self.path("bronze"))
-        in_dates = F.col("extract_date").isin(known_dates) if known_dates else F.lit(False)
-        if None in dates:
-            in_dates = in_dates | F.col("extract_date").isNull()
-        stored_ids = stored.where(in_dates).select("response_id")
-        fresh = staged.join(stored_ids, "response_id", "left_anti")
-        # Whole dates go to one task each, large ones to several, so that files are neither many nor huge.
-        fresh.select(*BRONZE_STORED.fieldNames()).hint("rebalance", "api_called", "extract_date").write.mode("append").partitionBy("api_called", "extract_date").parquet(
-            self.path("bronze")
-        )
-        return staged.select(*BRONZE.fieldNames())
+        rows.select(*BRONZE.fieldNames()).write.parquet(staged_path)
+        staged = self.spark.read.schema(BRONZE).parquet(staged_path)
+        self._append_new("bronze", staged, BRONZE_STORED, ["response_id"])
+        return staged
 
     # Quarantine
 
@@ -160,26 +164,18 @@ class Store:
         )
 
     def append_quarantine(self, rows: DataFrame) -> None:
-        """Append rejected rows whose ``(bronze_id, position)`` is not stored yet."""
-        batch = rows.select(*QUARANTINE.fieldNames())
-        stored_keys = self.quarantine().join(batch.select("bronze_id").distinct(), "bronze_id", "left_semi").select(
-            "bronze_id", "position"
-        )
-        fresh = batch.join(stored_keys, ["bronze_id", "position"], "left_anti").dropDuplicates(["bronze_id", "position"])
-        fresh.select(*QUARANTINE_STORED.fieldNames()).write.mode("append").partitionBy("api_called").parquet(
-            self.path("quarantine")
-        )
+        """Append rejected rows, with their ``extracted_at``, whose ``(bronze_id, position)`` is not stored yet."""
+        self._append_new("quarantine", rows, QUARANTINE_STORED, ["bronze_id", "position"])
 
     # Outcomes of loads
 
     def outcomes(self) -> DataFrame:
         """What became of every response that was loaded, one row each."""
-        return self.spark.read.schema(OUTCOMES).parquet(self.path("outcomes"))
+        return self.spark.read.schema(OUTCOMES_STORED).parquet(self.path("outcomes")).select(*OUTCOMES.fieldNames())
 
     def append_outcomes(self, rows: DataFrame) -> None:
         """Append the outcomes of responses that have none yet."""
-        fresh = rows.join(self.outcomes().select("response_id"), "response_id", "left_anti")
-        fresh.select(*OUTCOMES.fieldNames()).write.mode("append").parquet(self.path("outcomes"))
+        self._append_new("outcomes", rows, OUTCOMES_STORED, ["response_id"])
 
     # Snapshot tables
 
@@ -193,12 +189,12 @@ class Store:
             raise FileNotFoundError(f"no committed snapshot of {name} under {self.root}")
         return self.path(f"{name}/{newest[0]}")
 
-    def _commit_snapshot(self, name: str, rows: DataFrame) -> str:
+    def _commit_snapshot(self, name: str, rows: DataFrame, stream: str | None = None, batch: int | None = None) -> str:
         snapshot = f"snapshot-{uuid.uuid4().hex}"
         rows.write.parquet(self.path(f"{name}/{snapshot}"))
         sequence = self._next_sequence(name)
         entry = self.spark.createDataFrame(
-            [(snapshot, dt.datetime.now(dt.timezone.utc), sequence)], LOG_SCHEMA
+            [(snapshot, dt.datetime.now(dt.timezone.utc), sequence, stream, batch)], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
         return snapshot
@@ -214,9 +210,19 @@ class Store:
         current = log.agg(F.max("sequence")).first()[0]
         return 0 if current is None else current + 1
 
-    def write_snapshot(self, name: str, rows: DataFrame) -> None:
-        """Commit a new snapshot of a small derived table ``name``."""
-        self._commit_snapshot(name, rows)
+    def write_snapshot(self, name: str, rows: DataFrame, stream: str | None = None, batch: int | None = None) -> None:
+        """Commit a new snapshot of a small derived table ``name``, finishing a micro-batch of a stream for it if one is named."""
+        self._commit_snapshot(name, rows, stream, batch)
+
+    def has_finished(self, name: str, stream: str, batch: int) -> bool:
+        """Whether a snapshot of ``name`` was committed for this micro-batch or a later one."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return not log.where((F.col("stream") == stream) & (F.col("batch") >= batch)).isEmpty()
 
     def snapshot(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The newest committed snapshot of ``name``."""
@@ -246,11 +252,32 @@ class Store:
 
     # Facts
 
+    def _year_folders(self, name: str) -> dict[int | None, str]:
+        """The folder that counts for each year of a fact table."""
+        return {r.year: r.folder for r in self.snapshot(f"{name}_years").collect()}
+
+    def _years(self, name: str, schema: T.StructType, folders: dict[int | None, str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        paths = [self.path(f"{name}/{f}/year={NO_YEAR if y is None else y}") for y, f in folders.items()]
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(*paths).select(*schema.fieldNames())
+
+    def _write_years(self, name: str, rows: DataFrame, folders: dict[int | None, str]) -> str:
+        """Write whole years of a fact table into a new folder and commit it for them; ``folders`` holds the others."""
+        folder = f"load={uuid.uuid4().hex}"
+        rows.write.partitionBy("year").parquet(self.path(f"{name}/{folder}"))
+        written = self.spark.read.schema(rows.schema).parquet(self.path(f"{name}/{folder}"))
+        years = {r.year: folder for r in written.select("year").distinct().collect()}
+        listed = self.spark.createDataFrame(list((folders | years).items()), YEAR_FOLDERS)
+        self._commit_snapshot(f"{name}_years", listed.coalesce(1))
+        return folder
+
     def prices_versioned(self) -> DataFrame:
-        return self.spark.read.schema(PRICES_STORED).parquet(self.path("prices"))
+        return self._years("prices", PRICES_STORED, self._year_folders("prices"))
 
     def balances_versioned(self) -> DataFrame:
-        return self.spark.read.schema(BALANCES_STORED).parquet(self.path("balances"))
+        return self._years("balances", BALANCES_STORED, self._year_folders("balances"))
 
     def prices(self) -> DataFrame:
         """The stored daily prices, without versions."""
@@ -271,46 +298,31 @@ class Store:
     def _merge(
         self, name: str, incoming: DataFrame, key: list[str], values: list[str], date_column: str, schema: T.StructType
     ) -> DataFrame:
-        incoming = incoming.withColumn("year", F.year(date_column))
-        years = [r[0] for r in incoming.select("year").distinct().collect()]
-        stored = self.spark.read.schema(schema).parquet(self.path(name))
-        touched = stored.where(F.col("year").isin(years)) if years else stored.where(F.lit(False))
-        merged = merge_with_changes(touched.drop("year"), incoming.drop("year"), key, values)
-        staged_out = self._staging(name)
-        merged.withColumn("year", F.year(date_column)).write.parquet(staged_out)
-        result = self.spark.read.parquet(staged_out)
-        if years:
-            result.select(*schema.fieldNames()).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("year").parquet(self.path(name))
-        return result.where(F.col("_change").isNotNull()).select(*key, F.col("_change").alias("change"))
+        """Write the years in which an incoming row is newer than the stored one; other years stay as they are."""
+        year = F.year(date_column).alias("year")
+        folders = self._year_folders(name)
+        stored = self._years(name, schema, folders)
+        newer = newer_keys(stored, incoming, key)
+        years = [r[0] for r in newer.select(year).distinct().collect()]
+        unchanged = incoming.where(~year.isin(years)).select(*key).distinct().withColumn("change", F.lit("unchanged"))
+        if not years:
+            return unchanged
+        touched = self._years(name, schema, {y: f for y, f in folders.items() if y in years})
+        merged = merge_with_changes(touched.drop("year"), incoming.where(year.isin(years)), key, values)
+        others = {y: f for y, f in folders.items() if y not in years}
+        folder = self._write_years(name, merged.withColumn("year", year).hint("rebalance", "year"), others)
+        result = self.spark.read.parquet(self.path(f"{name}/{folder}"))
+        return result.where(F.col("_change").isNotNull()).select(*key, F.col("_change").alias("change")).union(unchanged)
 
     def delete_stocks(self, ids: DataFrame) -> None:
         """Remove the given stock ids from the registry and both fact tables,
         rewriting only the years that held their rows and dropping years left empty."""
         self.write_registry(self.registry().join(ids, "stock_id", "left_anti"))
         for name, schema in (("prices", PRICES_STORED), ("balances", BALANCES_STORED)):
-            stored = self.spark.read.schema(schema).parquet(self.path(name))
+            folders = self._year_folders(name)
+            stored = self._years(name, schema, folders)
             years = [r[0] for r in stored.join(ids, "stock_id", "left_semi").select("year").distinct().collect()]
-            if not years:
-                continue
-            kept = stored.where(F.col("year").isin(years)).join(ids, "stock_id", "left_anti")
-            staged = self._staging(name)
-            kept.write.parquet(staged)
-            rest = self.spark.read.schema(schema).parquet(staged)
-            remaining_years = {r[0] for r in rest.select("year").distinct().collect()}
-            rest.select(*schema.fieldNames()).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("year").parquet(self.path(name))
-            emptied = [y for y in years if y not in remaining_years]
-            self._drop_partitions(name, emptied)
-
-    def _drop_partitions(self, name: str, years: list[int]) -> None:
-        """Remove partition folders this store wrote and a delete emptied."""
-        if not years:
-            return
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for year in years:
-            folder = jvm.org.apache.hadoop.fs.Path(self.path(f"{name}/year={year}"))
-            folder.getFileSystem(conf).delete(folder, True)
+            if years:
+                touched = self._years(name, schema, {y: f for y, f in folders.items() if y in years})
+                kept = touched.join(ids, "stock_id", "left_anti").hint("rebalance", "year")
+                self._write_years(name, kept, {y: f for y, f in folders.items() if y not in years})

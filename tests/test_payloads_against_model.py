@@ -4,6 +4,7 @@ small sample tables (including the one with nulls and repeated rows)."""
 from __future__ import annotations
 
 import pytest
+from folders import table_folder
 
 import rules_model as model
 from marketlake import jobs
@@ -13,8 +14,6 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.fixture(scope="module", params=FOLDERS)
 def folder(request):
-    from conftest import table_folder
-
     return table_folder(request.param)
 
 
