@@ -10,7 +10,6 @@ shared folder (see ``marketlake.session``), seeded from the input tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,7 @@ from marketlake.operators import constraints, display, history, payloads, qualit
 from marketlake.operators import prices as px
 from marketlake.operators import registry as reg
 from marketlake.plans import ingest, sync
-from marketlake.schemas import BALANCE_ENDPOINT, PRICES_ENDPOINT
+from marketlake.schemas import BALANCE_ENDPOINT, PRICE_VALUES, PRICES_ENDPOINT
 from marketlake.session import configure, new_run_folder
 from marketlake.sources.tables import Tables, stream_table
 from marketlake.store import Store
@@ -407,28 +406,36 @@ def stock_delete_cascade(spark: SparkSession, folder: str, tickers: list[str] |
 # Streaming
 
 
-def _stream(spark: SparkSession, folder: str, name: str, after_batch=None, max_files_per_trigger: int | None = None) -> Store:
+def _stream(spark: SparkSession, folder: str, name: str, after_batch: streaming.BatchHook | None = None) -> Store:
     store = new_store(spark, folder, name, "prices", "balances")
-    source = stream_table(spark, folder, "api_responses", max_files_per_trigger)
+    if after_batch is streaming.send_price_changes:
+        streaming.start_clients(store)
+    source = stream_table(spark, folder, "api_responses")
     query = streaming.start_ingest(store, source, store.path("_checkpoint"), after_batch=after_batch)
     streaming.run_to_completion(query)
     return store
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream(spark, folder, "stream_ingest").prices()
+    store = _stream(spark, folder, "stream_ingest")
+    stocks = store.registry().select("stock_id", "ticker")
+    return store.prices().join(stocks, "stock_id", "left").select("stock_id", "ticker", "price_date", *PRICE_VALUES)
 
 
 def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    store = _stream(spark, folder, "stream_dashboard", after_batch=streaming.dashboard_snapshots)
+    store = _stream(spark, folder, "stream_dashboard", streaming.dashboard_snapshots)
     return store.snapshot("dashboard_history").orderBy(F.col("ticker").asc(), F.col("price_date").desc())
 
 
 def stream_sync_state(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
-    store = _stream(spark, folder, "stream_sync_state", after_batch=streaming.sync_state_snapshots(now))
+    store = _stream(spark, folder, "stream_sync_state", streaming.sync_state_snapshots(now))
     return store.snapshot("gold_data")
 
 
+def stream_price_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.net_price_changes(_stream(spark, folder, "stream_price_deltas", streaming.send_price_changes))
+
+
 # Flagship
 
 

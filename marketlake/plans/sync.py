@@ -8,6 +8,7 @@ failing stock never stops the others.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,16 +21,33 @@ from marketlake.plans.ingest import LoadResult, ingest_balance_sheets, ingest_pr
 from marketlake.store import Store
 
 
-def gold_refresh(store: Store) -> DataFrame:
-    """Recompute both Gold snapshots from all stored history and commit them.
+View = Callable[[DataFrame, DataFrame], DataFrame]
 
+
+def refreshed(store: Store, name: str, view: View, facts: DataFrame, touched: DataFrame | None) -> DataFrame:
+    """A view with a ``ticker`` over ``facts`` and the registry, computed anew for the ``touched`` stocks only.
+
+    The rows of all other stocks come from the newest snapshot of ``name``. Without one,
+    or without ``touched``, the whole view is computed.
+    """
+    registry = store.registry()
+    if touched is None or not store.has_snapshot(name):
+        return view(facts, registry)
+    stocks = registry.join(touched, "stock_id", "left_semi")
+    kept = store.snapshot(name).join(stocks, "ticker", "left_anti")
+    return kept.unionByName(view(facts.join(touched, "stock_id", "left_semi"), stocks))
+
+
+def gold_refresh(store: Store, touched: DataFrame | None = None) -> DataFrame:
+    """Recompute both Gold snapshots from the stored history and commit them.
+
+    ``touched`` holds the ids of the only stocks whose rows may have changed since the last refresh.
     Readers keep the previous snapshots until the new ones are complete.
     Returns the new latest-price snapshot.
     """
-    registry = store.registry()
     store.write_gold(
-        views.gold_latest_prices(store.prices(), registry),
-        views.gold_latest_balance_sheets(store.balances(), registry),
+        refreshed(store, "gold_prices", views.gold_latest_prices, store.prices(), touched),
+        refreshed(store, "gold_balances", views.gold_latest_balance_sheets, store.balances(), touched),
     )
     return store.gold_prices()
 

@@ -36,7 +36,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     ``folder`` may be a glob pattern, so that tables landed in several folders
     form one stream; each micro-batch holds up to ``max_files_per_trigger`` new files.
     """
+    # A stream takes a folder or a pattern, not a file; this pattern fits the table's own path alone.
+    path = table_path(folder, name)
+    pattern = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(pattern)

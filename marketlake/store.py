@@ -19,8 +19,9 @@ Layout under one root folder (shared by all executors):
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("stream", T.StringType()),
     T.StructField("batch", T.LongType()),
 ])
-YEAR_FOLDERS = "year int, folder string"
+YEAR_FOLDERS, YEAR_STRUCT = "year int, folder string", "year: int, folder: string"
 NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -105,23 +106,28 @@ class Store:
         replaces them. New stocks get ids above those of the registry and the
         facts; ``used_ids`` names facts kept elsewhere that count as well.
         """
-        for name, schema in (("bronze", BRONZE_STORED), ("quarantine", QUARANTINE_STORED), ("outcomes", OUTCOMES_STORED)):
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
         self.write_registry(registry)
-        prices = prices if prices is not None else self.spark.createDataFrame([], PRICES)
-        balances = balances if balances is not None else self.spark.createDataFrame([], BALANCES)
-        ids = prices.select("stock_id").union(balances.select("stock_id"))
-        if used_ids is not None:
-            ids = ids.union(used_ids.select("stock_id"))
-        self.write_snapshot("used_ids", ids.agg(F.max("stock_id").alias("stock_id")))
+        given = [rows for rows in (prices, balances, used_ids) if rows is not None]
+        ids = [rows.select("stock_id") for rows in given] or [registry.select("stock_id")]
+        self.write_snapshot("used_ids", reduce(DataFrame.union, ids).agg(F.max("stock_id").alias("stock_id")))
         for name, rows, schema, date_column in (
             ("prices", prices, PRICES_STORED, "price_date"),
             ("balances", balances, BALANCES_STORED, "fiscal_date_ending"),
         ):
-            versioned = with_stored_version(rows).withColumn("year", F.year(date_column))
-            self._write_years(name, versioned.select(*schema.fieldNames()), {})
+            if rows is not None:
+                versioned = with_stored_version(rows).withColumn("year", F.year(date_column))
+                self._write_years(name, versioned.select(*schema.fieldNames()), {})
         return self
 
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        """A folder of rows, empty as long as nothing has been written to it."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
     # Append-only tables
 
     def _append_new(self, name: str, rows: DataFrame, schema: T.StructType, key: list[str]) -> None:
@@ -136,7 +142,7 @@ class Store:
         in_dates = F.col("extract_date").isin([d for d in dates if d is not None])
         if None in dates:
             in_dates = in_dates | F.col("extract_date").isNull()
-        stored = self.spark.read.schema(schema).parquet(self.path(name)).where(in_dates).select(*key)
+        stored = self._read(name, schema).where(in_dates).select(*key)
         fresh = batch.join(stored, key, "left_anti").dropDuplicates(key)
         # Whole dates go to one task each, large ones to several, so that files are neither many nor huge.
         spread = fresh.hint("rebalance", "api_called", "extract_date")
@@ -146,7 +152,19 @@ class Store:
 
     def bronze(self) -> DataFrame:
         """Every stored Bronze row."""
-        return self.spark.read.schema(BRONZE_STORED).parquet(self.path("bronze")).select(*BRONZE.fieldNames())
+        return self._read("bronze", BRONZE_STORED).select(*BRONZE.fieldNames())
+
+    def newest_bronze(self, n: int) -> DataFrame:
+        """The whole newest dates of Bronze, as many as it takes to find ``n`` rows."""
+        stored = self._read("bronze", BRONZE_STORED)
+        # One row per date; the counts come from the files' metadata.
+        days = stored.groupBy("extract_date").count().orderBy(F.col("extract_date").desc_nulls_last()).collect()
+        before = list(accumulate((d["count"] for d in days), initial=0))
+        newest = [d.extract_date for d, rows in zip(days, before) if rows < n]
+        in_newest = F.col("extract_date").isin([d for d in newest if d is not None])
+        if None in newest:
+            in_newest = in_newest | F.col("extract_date").isNull()
+        return stored.where(in_newest).select(*BRONZE.fieldNames())
 
     def append_bronze(self, rows: DataFrame) -> DataFrame:
         """Append Bronze rows whose ``response_id`` is not stored yet; returns the rows of the batch, as stored."""
@@ -159,7 +177,7 @@ class Store:
     # Quarantine
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.schema(QUARANTINE_STORED).parquet(self.path("quarantine")).select(
+        return self._read("quarantine", QUARANTINE_STORED).select(
             *QUARANTINE.fieldNames()
         )
 
@@ -171,7 +189,7 @@ class Store:
 
     def outcomes(self) -> DataFrame:
         """What became of every response that was loaded, one row each."""
-        return self.spark.read.schema(OUTCOMES_STORED).parquet(self.path("outcomes")).select(*OUTCOMES.fieldNames())
+        return self._read("outcomes", OUTCOMES_STORED).select(*OUTCOMES.fieldNames())
 
     def append_outcomes(self, rows: DataFrame) -> None:
         """Append the outcomes of responses that have none yet."""
@@ -179,52 +197,39 @@ class Store:
 
     # Snapshot tables
 
-    def _log_path(self, name: str) -> str:
-        return self.path(f"{name}/_log")
+    def _log(self, name: str) -> DataFrame:
+        return self._read(f"{name}/_log", LOG_SCHEMA)
 
     def _latest_snapshot(self, name: str) -> str:
-        log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
-        newest = log.orderBy(F.col("sequence").desc(), F.col("committed_at").desc()).select("snapshot").first()
+        newest = self._log(name).orderBy(F.col("sequence").desc(), F.col("committed_at").desc()).select("snapshot").first()
         if newest is None:
             raise FileNotFoundError(f"no committed snapshot of {name} under {self.root}")
         return self.path(f"{name}/{newest[0]}")
 
     def _commit_snapshot(self, name: str, rows: DataFrame, stream: str | None = None, batch: int | None = None) -> str:
+        """Write a snapshot, then its row in the log, numbered above all others of the log as others may write to the same store."""
         snapshot = f"snapshot-{uuid.uuid4().hex}"
         rows.write.parquet(self.path(f"{name}/{snapshot}"))
-        sequence = self._next_sequence(name)
-        entry = self.spark.createDataFrame(
-            [(snapshot, dt.datetime.now(dt.timezone.utc), sequence, stream, batch)], LOG_SCHEMA
+        sequence = F.coalesce(F.max("sequence") + 1, F.lit(0)).alias("sequence")
+        fields = {"snapshot": F.lit(snapshot), "committed_at": F.current_timestamp(), "stream": F.lit(stream), "batch": F.lit(batch)}
+        entry = self._log(name).agg(sequence).select(
+            *[fields.get(f.name, F.col("sequence")).cast(f.dataType).alias(f.name) for f in LOG_SCHEMA]
         )
-        entry.coalesce(1).write.mode("append").parquet(self._log_path(name))
+        entry.write.mode("append").parquet(self.path(f"{name}/_log"))
         return snapshot
 
-    def _next_sequence(self, name: str) -> int:
-        """One above the highest committed number, read anew because others may write to the same store."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return 0
-        current = log.agg(F.max("sequence")).first()[0]
-        return 0 if current is None else current + 1
-
     def write_snapshot(self, name: str, rows: DataFrame, stream: str | None = None, batch: int | None = None) -> None:
         """Commit a new snapshot of a small derived table ``name``, finishing a micro-batch of a stream for it if one is named."""
         self._commit_snapshot(name, rows, stream, batch)
 
+    def has_snapshot(self, name: str) -> bool:
+        return not self._log(name).isEmpty()
+
     def has_finished(self, name: str, stream: str, batch: int) -> bool:
         """Whether a snapshot of ``name`` was committed for this micro-batch or a later one."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(name))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-        return not log.where((F.col("stream") == stream) & (F.col("batch") >= batch)).isEmpty()
+        return not self._log(name).where((F.col("stream") == stream) & (F.col("batch") >= batch)).isEmpty()
 
-    def snapshot(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def snapshot(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         """The newest committed snapshot of ``name``."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self._latest_snapshot(name))
@@ -254,11 +259,13 @@ class Store:
 
     def _year_folders(self, name: str) -> dict[int | None, str]:
         """The folder that counts for each year of a fact table."""
-        return {r.year: r.folder for r in self.snapshot(f"{name}_years").collect()}
+        if not self.has_snapshot(f"{name}_years"):
+            return {}
+        return {r.year: r.folder for r in self.snapshot(f"{name}_years", YEAR_FOLDERS).collect()}
 
     def _years(self, name: str, schema: T.StructType, folders: dict[int | None, str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self._read(name, schema).limit(0)
         paths = [self.path(f"{name}/{f}/year={NO_YEAR if y is None else y}") for y, f in folders.items()]
         reader = self.spark.read.schema(schema).option("basePath", self.path(name))
         return reader.parquet(*paths).select(*schema.fieldNames())
@@ -269,8 +276,9 @@ class Store:
         rows.write.partitionBy("year").parquet(self.path(f"{name}/{folder}"))
         written = self.spark.read.schema(rows.schema).parquet(self.path(f"{name}/{folder}"))
         years = {r.year: folder for r in written.select("year").distinct().collect()}
-        listed = self.spark.createDataFrame(list((folders | years).items()), YEAR_FOLDERS)
-        self._commit_snapshot(f"{name}_years", listed.coalesce(1))
+        places = F.array(*[F.struct(F.lit(y).cast("int").alias("year"), F.lit(f).alias("folder")) for y, f in (folders | years).items()])
+        listed = self.spark.range(1).select(F.inline(places.cast(f"array<struct<{YEAR_STRUCT}>>")))
+        self._commit_snapshot(f"{name}_years", listed)
         return folder
 
     def prices_versioned(self) -> DataFrame:
