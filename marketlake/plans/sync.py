@@ -8,16 +8,19 @@ failing stock never stops the others.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.clock import as_utc
 from marketlake.functions.tickers import normalize_ticker
 from marketlake.operators import registry as reg
 from marketlake.operators import views
 from marketlake.plans.ingest import LoadResult, ingest_balance_sheets, ingest_prices, stage
+from marketlake.sources.fetch import Fetch, fetch_requests, landed_responses, payload_fetch
 from marketlake.store import Store
 
 
@@ -83,6 +86,50 @@ def full_sync(store: Store, responses: DataFrame, now: dt.datetime | None = None
     return SyncResult(stocks=count, prices=prices, balances=balances, gold_refreshed=True)
 
 
+def vendor_sync(
+    store: Store,
+    fetch: Fetch,
+    now: dt.datetime | None = None,
+    min_interval: float = 0.0,
+    parallelism: int = 8,
+    arguments: DataFrame | None = None,
+) -> DataFrame:
+    """Ask the vendor for both endpoints of every tracked stock, store the answers, load them and refresh Gold.
+
+    ``fetch`` and ``min_interval`` are as in ``sources.fetch``; ``arguments`` may hold further
+    columns for the requests, by ``ticker`` and ``api_called``. Returns, and keeps as the table
+    ``requests``, one row per request: ``ticker, api_called, outcome, rows_loaded, rows_rejected, reason``.
+    A failed call stores nothing and stops no other request. Sync times are not stamped.
+    """
+    now = as_utc(now)
+    stocks = views.tracked(store.registry()).select("ticker")
+    requests = fetch_requests(stocks)
+    if arguments is not None:
+        requests = requests.join(arguments, ["ticker", "api_called"], "left")
+    # Answers are kept apart for each run, so that the next run asks anew.
+    answers = store.path(f"_staging/answers-{uuid.uuid4().hex}")
+    fetched = stage(store, "fetched", payload_fetch(requests, fetch, answers, parallelism, min_interval))
+    store.write_snapshot("synced_stocks", stocks.agg(F.count("*").alias("stocks")))
+    landed = stage(store, "answers", landed_responses(fetched, now))
+    loads = [ingest_prices(store, landed, now), ingest_balance_sheets(store, landed, now)]
+    gold_refresh(store)
+    columns = ["ticker", "api_called", "outcome", "rows_loaded", "rows_rejected", "reason"]
+    outcomes = loads[0].outcomes.select(*columns).union(loads[1].outcomes.select(*columns))
+    reported = fetched.select("ticker", "api_called", "fetch_error").join(outcomes, ["ticker", "api_called"], "left")
+    failed = F.col("fetch_error").isNotNull()
+    store.write_snapshot(
+        "requests",
+        reported.select(
+            "ticker",
+            "api_called",
+            F.when(failed, F.lit("FETCH_FAILED")).otherwise(F.col("outcome")).alias("outcome"),
+            *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_loaded", "rows_rejected")],
+            F.coalesce("fetch_error", "reason").alias("reason"),
+        ),
+    )
+    return store.snapshot("requests")
+
+
 def incremental_price_sync(
     store: Store, responses: DataFrame, now: dt.datetime | None = None, stamp_errors: bool = True
 ) -> SyncResult:
