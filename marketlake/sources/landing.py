@@ -44,20 +44,20 @@ def payload_symbol(api_called: Column, body: Column) -> Column:
 
 
 def read_payload_files(spark: SparkSession, root: str, include_empty_files: bool = True) -> DataFrame:
-    """``response_id, api_called, ticker, payload_symbol, response_json``: one row per file."""
+    """``response_id, api_called, ticker, payload_symbol, response_json``: one row per file named by an id; other files are left out."""
     files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(root)
     rows = files.select(
-        F.regexp_extract(F.col("_metadata.file_name"), _ID_FROM_NAME, 1).cast("bigint").alias("response_id"),
+        F.regexp_extract(F.col("_metadata.file_name"), _ID_FROM_NAME, 1).try_cast("bigint").alias("response_id"),
         "api_called",
         "ticker",
         F.decode(F.col("content"), "UTF-8").alias("response_json"),
-    )
+    ).where(F.col("response_id").isNotNull())
     if include_empty_files:
         listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "uri string")
         parts = [F.regexp_extract(_percent_decode(F.col("uri")), _FROM_PATH, i) for i in (1, 2, 3)]
         empty = (
             listed.select(
-                parts[2].cast("bigint").alias("response_id"),
+                parts[2].try_cast("bigint").alias("response_id"),
                 _percent_decode(parts[0]).alias("api_called"),
                 _percent_decode(parts[1]).alias("ticker"),
                 F.lit("").alias("response_json"),
