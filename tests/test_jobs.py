@@ -52,8 +52,11 @@ def test_rerun_changes_nothing(spark, tables):
     ingest.ingest_balance_sheets(store, tables.api_responses)
     first = (store.bronze().count(), store.quarantine().count(), sorted(map(tuple, store.prices().collect())),
              sorted(map(tuple, store.registry().collect())))
-    ingest.ingest_prices(store, tables.api_responses)
+    years = [sorted(map(tuple, store.snapshot(name).collect())) for name in ("prices_years", "balances_years")]
+    again = ingest.ingest_prices(store, tables.api_responses)
     ingest.ingest_balance_sheets(store, tables.api_responses)
+    assert {r.change for r in again.changes.select("change").distinct().collect()} == {"unchanged"}
+    assert years == [sorted(map(tuple, store.snapshot(name).collect())) for name in ("prices_years", "balances_years")]
     second = (store.bronze().count(), store.quarantine().count(), sorted(map(tuple, store.prices().collect())),
               sorted(map(tuple, store.registry().collect())))
     assert first == second
