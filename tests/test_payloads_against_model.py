@@ -3,6 +3,8 @@ small sample tables (including the one with nulls and repeated rows)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from folders import table_folder
 
@@ -88,6 +90,32 @@ def test_upsert_prices(spark, folder):
     assert got == model.merged_prices(folder)
 
 
+def test_price_merge_changes(spark, folder):
+    registry = {r["ticker"]: r["stock_id"] for r in model.load(folder, "stock_registry")}
+    touched = {(v["ticker"], v["price_date"]) for v in model.validated_prices(folder) if v["reject_reason"] is None}
+    values = ["open_price", "high_price", "low_price", "close_price", "volume"]
+    stored = {(p["stock_id"], p["price_date"]): tuple(p[c] for c in values) for p in model.load(folder, "price_history")}
+    merged = model.merged_prices(folder)
+    want = {}
+    for key in ((registry[ticker], day) for ticker, day in touched if ticker in registry):
+        want[key] = "inserted" if key not in stored else "updated" if stored[key] != merged[key] else "unchanged"
+    got = {(r.stock_id, r.price_date): r.change for r in jobs.price_merge_changes(spark, folder).collect()}
+    assert len(got) == len(touched)
+    assert {key: change for key, change in got.items() if key[0] in registry.values()} == want
+    assert {change for key, change in got.items() if key not in want} <= {"inserted"}
+
+
+def test_mark_price_synced(spark, folder):
+    handled = {r[0] for r in model.price_load_report(folder).values() if r[4] in ("LOADED", "API_ERROR")}
+    now = dt.datetime(2024, 7, 1, 6)
+    stamps = {r["stock_id"]: r["last_price_sync_at"] for r in model.load(folder, "stock_registry")}
+    want = {
+        r["stock_id"]: now if r["ticker"] in handled else stamps[r["stock_id"]] and stamps[r["stock_id"]].replace(tzinfo=None)
+        for r in model.load(folder, "stock_registry")
+    }
+    assert {r.stock_id: r.last_price_sync_at for r in jobs.mark_price_synced(spark, folder).collect()} == want
+
+
 def _version(v):
     return v["extracted_at"] is not None, v["extracted_at"] or 0, v["response_id"]
 
