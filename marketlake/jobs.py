@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import DEFAULT_NOW
 from marketlake.operators import balances as bal
-from marketlake.operators import constraints, display, history, payloads, quality, views
+from marketlake.operators import analysis, constraints, display, history, payloads, quality, service, views
 from marketlake.operators import prices as px
 from marketlake.operators import registry as reg
 from marketlake.plans import ingest, sync
-from marketlake.schemas import BALANCE_ENDPOINT, PRICE_VALUES, PRICES_ENDPOINT
+from marketlake.schemas import BALANCE_ENDPOINT, PRICE_KEY, PRICE_VALUES, PRICES_ENDPOINT
 from marketlake.session import configure, new_run_folder
 from marketlake.sources.tables import Tables, stream_table
 from marketlake.store import Store
@@ -209,6 +209,16 @@ def daily_market_value(spark: SparkSession, folder: str) -> DataFrame:
     return history.daily_market_value(t.price_history, t.price_archive, t.balance_history, t.stock_registry)
 
 
+def stock_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return analysis.stock_risk_report(t.price_history, t.price_archive, t.stock_registry)
+
+
+def balance_sheet_trends(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return analysis.balance_sheet_trends(t.balance_history, t.stock_registry)
+
+
 def price_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     valid = px.valid_price_rows(px.validated_price_entries(_bronze(spark, folder, PRICES_ENDPOINT)))
     store = Store(spark, new_run_folder(spark, "price_revision_history"))
@@ -258,11 +268,34 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quarantine_summary(quarantine_rows(spark, folder))
 
 
-def load_run_history(spark: SparkSession, folder: str) -> DataFrame:
-    store = new_store(spark, folder, "load_run_history")
+def quarantine_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    store = new_store(spark, folder, "quarantine_resolution")
+    prices, balances = [
+        service.judged_entries(ingest.validated(store, t.api_responses, e, append_bronze=False)[1], e.api_called)
+        for e in (ingest.PRICES, ingest.BALANCES)
+    ]
+    days = t.price_history.select(*PRICE_KEY).union(t.price_archive.select(*PRICE_KEY))
+    stored = service.stored_keys(days, t.stock_registry, PRICES_ENDPOINT).union(
+        service.stored_keys(t.balance_history, t.stock_registry, BALANCE_ENDPOINT)
+    )
+    return service.quarantine_resolution(prices.union(balances), stored)
+
+
+def _outcomes(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """What became of every response, stored per endpoint so that no plan holds both parses."""
+    store = new_store(spark, folder, name)
     for endpoint, report in ((PRICES_ENDPOINT, price_load_report), (BALANCE_ENDPOINT, balance_load_report)):
         store.append_outcomes(quality.load_outcomes(_bronze(spark, folder, endpoint), report(spark, folder)))
-    return quality.load_run_history(store.outcomes())
+    return store.outcomes()
+
+
+def load_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.load_run_history(_outcomes(spark, folder, "load_run_history"))
+
+
+def vendor_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return service.vendor_outages(_outcomes(spark, folder, "vendor_outages"))
 
 
 def ingest_prices(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
