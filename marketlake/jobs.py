@@ -20,7 +20,7 @@ from marketlake.operators import balances as bal
 from marketlake.operators import analysis, constraints, display, history, payloads, quality, service, views
 from marketlake.operators import prices as px
 from marketlake.operators import registry as reg
-from marketlake.plans import ingest, sync
+from marketlake.plans import ingest, sync, upkeep
 from marketlake.schemas import BALANCE_ENDPOINT, PRICE_KEY, PRICE_VALUES, PRICES_ENDPOINT
 from marketlake.session import configure, new_run_folder
 from marketlake.sources.tables import Tables, stream_table
@@ -244,7 +244,7 @@ def new_store(spark: SparkSession, folder: str, name: str, *facts: str, new_stoc
     folder's stored rows, whether these are copied or not.
     """
     t = _tables(spark, folder)
-    stored = {"prices": t.price_history, "balances": t.balance_history}
+    stored = {"prices": t.price_history, "balances": t.balance_history, "old_prices": t.price_archive}
     ids = stored["prices"].select("stock_id").union(stored["balances"].select("stock_id"))
     store = Store(spark, new_run_folder(spark, name))
     return store.initialize(t.stock_registry, **{fact: stored[fact] for fact in facts}, used_ids=ids if new_stocks else None)
@@ -436,6 +436,21 @@ def stock_delete_cascade(spark: SparkSession, folder: str, tickers: list[str] |
     return store.prices()
 
 
+def archive_bronze(spark: SparkSession, folder: str, before: dt.datetime = upkeep.KEEP_FROM) -> DataFrame:
+    store = new_store(spark, folder, "archive_bronze")
+    store.append_bronze(payloads.bronze_rows(_tables(spark, folder).api_responses))
+    return upkeep.archive_bronze(store, before)
+
+
+def merge_duplicate_stocks(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
+    responses = _tables(spark, folder).api_responses
+    store = new_store(spark, folder, "merge_duplicate_stocks", "prices", "balances", "old_prices", new_stocks=True)
+    ingest.ingest_prices(store, responses, now)
+    ingest.ingest_balance_sheets(store, responses, now)
+    stocks = upkeep.merge_duplicate_stocks(store).select("stock_id", "ticker")
+    return store.prices().join(stocks, "stock_id").select("ticker", "price_date", *PRICE_VALUES)
+
+
 # Streaming
 
 

@@ -161,6 +161,20 @@ def deleted_ids(registry: DataFrame, tickers: list[str]) -> DataFrame:
     return registry.where(F.col("ticker").isin(names)).select("stock_id")
 
 
+def renumbered_stocks(registry: DataFrame) -> DataFrame:
+    """``stock_id, new_id`` of the stocks whose ticker, without spaces around it, belongs to a stock with a smaller id."""
+    name = F.trim("ticker").alias("name")
+    first = registry.groupBy(name).agg(F.min("stock_id").alias("new_id"))
+    return registry.select("stock_id", name).join(first, "name").where(F.col("stock_id") > F.col("new_id")).select("stock_id", "new_id")
+
+
+def merged_registry(registry: DataFrame) -> DataFrame:
+    """One stock per ticker without spaces around it: the one of the smallest id, tracked if any of them was."""
+    row = F.struct(*[c for c in REGISTRY_COLUMNS if c not in ("ticker", "should_fetch")])
+    merged = registry.groupBy(F.trim("ticker").alias("ticker")).agg(F.min(row).alias("row"), F.max("should_fetch").alias("should_fetch"))
+    return merged.select(*[c if c in merged.columns else F.col(f"row.{c}").alias(c) for c in REGISTRY_COLUMNS])
+
+
 # DuckDB statements of the registry updates, over the input tables, with the
 # default clock (2024-07-01 06:00 UTC) as created_at of new stocks.
 

@@ -15,6 +15,8 @@ Layout under one root folder (shared by all executors):
   folder, then committed by appending one row to the table's ``_log``;
   readers take the newest committed snapshot, so they never see a partial one.
   A row may also name the micro-batch of a stream that it finishes.
+- ``bronze_archive/``: responses moved out of Bronze. Moving them writes what stays in Bronze to a new
+  folder, which then counts as Bronze; the old folder is left for the storage's own clean-up.
 """
 
 from __future__ import annotations
@@ -99,20 +101,23 @@ class Store:
         prices: DataFrame | None = None,
         balances: DataFrame | None = None,
         used_ids: DataFrame | None = None,
+        old_prices: DataFrame | None = None,
     ) -> "Store":
         """Create the folders and load the starting registry and facts.
 
         Starting facts get the lowest version, so any later valid response
         replaces them. New stocks get ids above those of the registry and the
         facts; ``used_ids`` names facts kept elsewhere that count as well.
+        ``old_prices`` are archived prices, which loads leave alone.
         """
         self.write_registry(registry)
-        given = [rows for rows in (prices, balances, used_ids) if rows is not None]
+        given = [rows for rows in (prices, balances, used_ids, old_prices) if rows is not None]
         ids = [rows.select("stock_id") for rows in given] or [registry.select("stock_id")]
         self.write_snapshot("used_ids", reduce(DataFrame.union, ids).agg(F.max("stock_id").alias("stock_id")))
         for name, rows, schema, date_column in (
             ("prices", prices, PRICES_STORED, "price_date"),
             ("balances", balances, BALANCES_STORED, "fiscal_date_ending"),
+            ("old_prices", old_prices, PRICES_STORED, "price_date"),
         ):
             if rows is not None:
                 versioned = with_stored_version(rows).withColumn("year", F.year(date_column))
@@ -130,8 +135,8 @@ class Store:
 
     # Append-only tables
 
-    def _append_new(self, name: str, rows: DataFrame, schema: T.StructType, key: list[str]) -> None:
-        """Append the rows whose ``key`` is not stored yet.
+    def _append_new(self, name: str, rows: DataFrame, schema: T.StructType, key: list[str], archive: str | None = None) -> None:
+        """Append the rows whose ``key`` is not stored yet, there or in the folder ``archive``.
 
         The rows of one response always have the same date, so only the dates of the batch are read.
         """
@@ -143,6 +148,8 @@ class Store:
         if None in dates:
             in_dates = in_dates | F.col("extract_date").isNull()
         stored = self._read(name, schema).where(in_dates).select(*key)
+        if archive is not None:
+            stored = stored.union(self._read(archive, schema).where(in_dates).select(*key))
         fresh = batch.join(stored, key, "left_anti").dropDuplicates(key)
         # Whole dates go to one task each, large ones to several, so that files are neither many nor huge.
         spread = fresh.hint("rebalance", "api_called", "extract_date")
@@ -150,13 +157,36 @@ class Store:
 
     # Bronze
 
+    def _bronze_folder(self) -> str:
+        """The folder that counts as Bronze: the first one until responses are archived."""
+        return self.snapshot("bronze_folder").first().folder if self.has_snapshot("bronze_folder") else "bronze"
+
     def bronze(self) -> DataFrame:
-        """Every stored Bronze row."""
-        return self._read("bronze", BRONZE_STORED).select(*BRONZE.fieldNames())
+        """Every stored Bronze row that is not archived."""
+        return self._read(self._bronze_folder(), BRONZE_STORED).select(*BRONZE.fieldNames())
+
+    def archived_bronze(self) -> DataFrame:
+        """The responses that were moved out of Bronze."""
+        return self._read("bronze_archive", BRONZE_STORED).select(*BRONZE.fieldNames())
+
+    def archive_bronze(self, ids: DataFrame) -> None:
+        """Move the responses with the given ``response_id`` to the archive.
+
+        They are in the archive before they leave Bronze, so a stop loses none, and a new run completes the move.
+        """
+        if ids.isEmpty():
+            return
+        stored = self._read(self._bronze_folder(), BRONZE_STORED)
+        moved = stored.join(ids, "response_id", "left_semi").drop("extract_date")
+        self._append_new("bronze_archive", moved, BRONZE_STORED, ["response_id"])
+        kept = stored.join(ids, "response_id", "left_anti").hint("rebalance", "api_called", "extract_date")
+        folder = f"bronze-{uuid.uuid4().hex}"
+        kept.write.partitionBy("api_called", "extract_date").parquet(self.path(folder))
+        self._commit_snapshot("bronze_folder", self.spark.range(1).select(F.lit(folder).alias("folder")))
 
     def newest_bronze(self, n: int) -> DataFrame:
         """The whole newest dates of Bronze, as many as it takes to find ``n`` rows."""
-        stored = self._read("bronze", BRONZE_STORED)
+        stored = self._read(self._bronze_folder(), BRONZE_STORED)
         # One row per date; the counts come from the files' metadata.
         days = stored.groupBy("extract_date").count().orderBy(F.col("extract_date").desc_nulls_last()).collect()
         before = list(accumulate((d["count"] for d in days), initial=0))
@@ -171,7 +201,7 @@ class Store:
         staged_path = self._staging("bronze")
         rows.select(*BRONZE.fieldNames()).write.parquet(staged_path)
         staged = self.spark.read.schema(BRONZE).parquet(staged_path)
-        self._append_new("bronze", staged, BRONZE_STORED, ["response_id"])
+        self._append_new(self._bronze_folder(), staged, BRONZE_STORED, ["response_id"], archive="bronze_archive")
         return staged
 
     # Quarantine
@@ -295,6 +325,10 @@ class Store:
         """The stored balance sheets, without versions."""
         return self.balances_versioned().select(*BALANCES.fieldNames())
 
+    def old_prices(self) -> DataFrame:
+        """The archived daily prices."""
+        return self._years("old_prices", PRICES_STORED, self._year_folders("old_prices")).select(*PRICES.fieldNames())
+
     def merge_prices(self, incoming: DataFrame) -> DataFrame:
         """Merge versioned incoming price rows; returns the changes per touched key."""
         return self._merge("prices", incoming, PRICE_KEY, PRICE_VALUES, "price_date", PRICES_STORED)
@@ -334,3 +368,25 @@ class Store:
                 touched = self._years(name, schema, {y: f for y, f in folders.items() if y in years})
                 kept = touched.join(ids, "stock_id", "left_anti").hint("rebalance", "year")
                 self._write_years(name, kept, {y: f for y, f in folders.items() if y not in years})
+
+    def renumber_stocks(self, moves: DataFrame) -> None:
+        """Give the rows of each ``stock_id`` in ``moves`` the id ``new_id``, in all fact tables.
+
+        Where several rows get the same key, the newest version stays, then the row of the smallest old id.
+        Only years that hold rows to move are written.
+        """
+        for name, schema, key in (
+            ("prices", PRICES_STORED, PRICE_KEY), ("balances", BALANCES_STORED, BALANCE_KEY), ("old_prices", PRICES_STORED, PRICE_KEY),
+        ):
+            folders = self._year_folders(name)
+            stored = self._years(name, schema, folders)
+            years = [r[0] for r in stored.join(moves, "stock_id", "left_semi").select("year").distinct().collect()]
+            if not years:
+                continue
+            touched = self._years(name, schema, {y: f for y, f in folders.items() if y in years}).join(moves, "stock_id", "left")
+            values = [c for c in schema.fieldNames() if c not in (*key, VERSION)]
+            row = F.struct(VERSION, (-F.col("stock_id")).alias("order"), *values).alias("row")
+            new_key = [F.coalesce("new_id", "stock_id").alias("stock_id"), *key[1:]]
+            best = touched.select(*new_key, row).groupBy(*key).agg(F.max("row").alias("row"))
+            merged = best.select(*[c if c in key else F.col(f"row.{c}").alias(c) for c in schema.fieldNames()])
+            self._write_years(name, merged.hint("rebalance", "year"), {y: f for y, f in folders.items() if y not in years})
