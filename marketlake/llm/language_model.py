@@ -29,8 +29,14 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 END = np.int64(-0x5E3779B97F4A7C15)
 
 SHARD_ROWS = 4_000_000
+SENT_ROWS = 250_000
 CHUNK_TEXTS = 512
 
+# A pair of word numbers is one key: the first in the upper half, the second in the lower one.
+LOW_HALF = 0xFFFFFFFF
+SPREAD = 1_000_003
+SUMS = ["after", "once", "twice", "more", "total"]
+
 
 def text_tokens(text: str | None) -> np.ndarray:
     """Hashes of the words of a text in lower case (A-Z only), and its end."""
@@ -135,6 +141,7 @@ def discounts(kinds: np.ndarray) -> np.ndarray:
 class Model:
     vocabulary: Vocabulary
     width: int
+    shares: int
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     pair_kinds: int
@@ -152,7 +159,7 @@ class Model:
 
     def probabilities(self, numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Of every token after the one before it."""
-        followers = self._part(numbers, "after", "u4")[:, 0]
+        followers = self._part(numbers, "after", "i8")[:, 0]
         total = max(self.pair_kinds, 1)
         spare = float(self.word_discounts[1:] @ self.word_kinds) / total if self.pair_kinds else 1.0
         held_back = self.word_discounts[np.minimum(followers, 3).astype(int)]
@@ -160,7 +167,7 @@ class Model:
 
         previous = np.concatenate([[self.vocabulary.size], numbers[:-1]])
         previous[np.cumsum(lengths)[:-1]] = self.vocabulary.size
-        contexts = self._part(previous, "contexts", "u4", 4)
+        contexts = self._part(previous, "contexts", "i8", 4)
         count = self._pair_counts(_pairs(numbers, lengths, self.vocabulary.size))
         seen = np.maximum(contexts[:, 3], 1)
         backed_off = contexts[:, :3] @ self.pair_discounts[1:]
@@ -169,10 +176,10 @@ class Model:
 
     def _pair_counts(self, pairs: np.ndarray) -> np.ndarray:
         asked, back = np.unique(pairs, return_inverse=True)
-        counts, parts = np.zeros(len(asked), dtype=np.int64), (asked >> 32) // self.width
-        for part in np.unique(parts[asked >= 0]):
+        counts, shares = np.zeros(len(asked), dtype=np.int64), _share(asked >> 32, asked & LOW_HALF, self.shares)
+        for part in np.unique(shares[asked >= 0]):
             keys = shared_arrays.mapped(self.vocabulary.folder, f"{part}-pairs", "i8")
-            own = np.flatnonzero(parts == part)
+            own = np.flatnonzero((shares == part) & (asked >= 0))
             if len(keys):
                 at = np.minimum(np.searchsorted(keys, asked[own]), len(keys) - 1)
                 known = keys[at] == asked[own]
@@ -192,39 +199,49 @@ def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nd
     yield pairs, n
 
 
-def save_pairs(batches: Iterator[pd.DataFrame], folder: str, width: int) -> Iterator[pd.DataFrame]:
-    """Store the pairs of one range of first words and sum up all of them.
+def _share(first, second, shares: int):
+    """Which of the evenly filled files holds a pair, for numbers, arrays and columns: the pairs of one frequent word go to all of them."""
+    return (first * SPREAD + second) % shares
 
-    Per first word: how many second words it has once, twice and more often, and
-    how often it occurs. Returns how many first words each second word has here
-    and, under the number -k, how many pairs occur k times.
-    """
-    contexts, keys, counts, part = np.zeros((width, 4), dtype=np.uint32), [], [], None
-    for pairs, n in _merged(batches):
-        if not len(pairs):
-            continue
-        part, first = int(pairs[0] >> 32) // width, (pairs >> 32) % width
-        np.add.at(contexts, (first, np.minimum(n, 3) - 1), 1)
-        np.add.at(contexts, (first, 3), n.astype(np.uint32))
-        keys.append(pairs)
-        counts.append(n.astype(np.uint32))
-        yield pd.DataFrame({"word": [-1, -2, -3, -4], "n": np.bincount(np.minimum(n, 5), minlength=6)[1:5]})
-        yield _counted("word", [pairs & 0xFFFFFFFF])
-    if part is not None:
-        shared_arrays.save(folder, f"{part}-pairs", np.concatenate(keys))
-        shared_arrays.save(folder, f"{part}-counts", np.concatenate(counts))
-        shared_arrays.save(folder, f"{part}-contexts", contexts)
+
+def _runs(first: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    """Per first word of sorted pairs: how many second words it has once, twice and more often, and how often it occurs."""
+    starts = np.append(0, np.flatnonzero(np.diff(first)) + 1)
+    columns = {"once": n == 1, "twice": n == 2, "more": n > 2, "total": n}
+    return pd.DataFrame({"word": first[starts], **{name: np.add.reduceat(v.astype("int64"), starts) for name, v in columns.items()}})
 
 
-def save_followed(batches: Iterator[pd.DataFrame], folder: str, width: int) -> Iterator[pd.DataFrame]:
-    """Store after how many different words each word of one range stands."""
-    after, part = np.zeros(width, dtype=np.uint32), None
+def save_pairs(batches: Iterator[pd.DataFrame], folder: str, shares: int) -> Iterator[pd.DataFrame]:
+    """Store the pairs of one share and sum up all of them.
+
+    Returns per word what ``_runs`` counts and, as ``after``, how many words it follows
+    here. Under the number -k stands how many pairs occur k times.
+    """
+    merged = [(pairs, n) for pairs, n in _merged(batches) if len(pairs)]
+    if not merged:
+        return
+    pairs, n = (np.concatenate(values) for values in zip(*merged))
+    first, second = pairs >> 32, pairs & LOW_HALF
+    share = _share(int(first[0]), int(second[0]), shares)
+    shared_arrays.save(folder, f"{share}-pairs", pairs)
+    shared_arrays.save(folder, f"{share}-counts", n.astype(np.uint32))
+    words, after = np.unique(second, return_counts=True)
+    kinds = pd.DataFrame({"word": [-1, -2, -3, -4], "after": np.bincount(np.minimum(n, 5), minlength=6)[1:5]})
+    for sums in (kinds, pd.DataFrame({"word": words, "after": after}), _runs(first, n)):
+        for i in range(0, len(sums), SENT_ROWS):
+            yield sums.iloc[i : i + SENT_ROWS].reindex(columns=["word", *SUMS], fill_value=0)
+
+
+def save_words(batches: Iterator[pd.DataFrame], folder: str, width: int) -> Iterator[pd.DataFrame]:
+    """Store the sums of every word of one range; returns how many words follow 1, 2, … different ones."""
+    after, contexts, part = np.zeros(width, dtype=np.int64), np.zeros((width, 4), dtype=np.int64), None
     for batch in batches:
         if len(batch):
-            part = int(batch.word.iloc[0]) // width
-            after[batch.word.to_numpy() % width] = batch.n
+            part, own = int(batch.word.iloc[0]) // width, batch.word.to_numpy() % width
+            after[own], contexts[own] = batch.after, batch[SUMS[1:]]
     if part is not None:
         shared_arrays.save(folder, f"{part}-after", after)
+        shared_arrays.save(folder, f"{part}-contexts", contexts)
         kinds = np.bincount(np.minimum(after, 5), minlength=6)
         yield pd.DataFrame({"kind": np.arange(1, 6), "n": kinds[1:]})
 
@@ -237,22 +254,24 @@ def train(texts: DataFrame) -> Model:
         raise ValueError("pairs hold word numbers of 31 bits; score such a corpus by language or source")
     parts = vocabulary.tokens // SHARD_ROWS + 1
     width = vocabulary.size // parts + 1
-    first = F.shiftright("pair", 32)
     pairs = texts.mapInPandas(partial(count_pairs, vocabulary=vocabulary), "pair long, n long")
-    dealt = pairs.repartitionById(parts, F.floor(first / width).cast("int")).sortWithinPartitions("pair")
-    sums = stored(dealt.mapInPandas(partial(save_pairs, folder=folder, width=width), "word long, n long"), "pair_sums")
-    kinds = dict(sums.filter("word < 0").groupBy("word").agg(F.sum("n")).collect())
-
-    followed = sums.filter("word >= 0").groupBy("word").agg(F.sum("n").alias("n"))
-    followed = followed.repartitionById(parts, F.floor(F.col("word") / width).cast("int"))
-    rows = followed.mapInPandas(partial(save_followed, folder=folder, width=width), "kind long, n long").collect()
+    share = _share(F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit(LOW_HALF)), parts)
+    dealt = pairs.repartitionById(parts, share.cast("int")).sortWithinPartitions("pair")
+    schema = ", ".join(f"{name} long" for name in ("word", *SUMS))
+    sums = stored(dealt.mapInPandas(partial(save_pairs, folder=folder, shares=parts), schema), "pair_sums")
+    kinds = dict(sums.filter("word < 0").groupBy("word").agg(F.sum("after")).collect())
+
+    words = sums.filter("word >= 0").groupBy("word").agg(*[F.sum(name).alias(name) for name in SUMS])
+    words = words.repartitionById(parts, F.floor(F.col("word") / width).cast("int"))
+    rows = words.mapInPandas(partial(save_words, folder=folder, width=width), "kind long, n long").collect()
     word_kinds = np.zeros(5)
     for kind, n in rows:
         word_kinds[kind - 1] += n
-    total = sums.filter("word >= 0").agg(F.sum("n")).first()[0] or 0
+    total = sums.filter("word >= 0").agg(F.sum("after")).first()[0] or 0
     return Model(
         vocabulary,
         width,
+        parts,
         discounts(np.array([kinds.get(-k, 0) for k in range(1, 5)])),
         discounts(word_kinds[:4]),
         total,

@@ -238,7 +238,9 @@ def test_language_model_base_score_and_whole_probability(docs):
     assert model.probabilities(after_one, np.full(size + 1, 2))[1::2].sum() == pytest.approx(1)
 
 
-def test_language_model_counts_every_pair(docs):
+@pytest.mark.parametrize("shard_rows", [language_model.SHARD_ROWS, 20])
+def test_language_model_counts_every_pair(docs, monkeypatch, shard_rows):
+    monkeypatch.setattr(language_model, "SHARD_ROWS", shard_rows)
     tokens = [[*WORD.findall((t or "").lower()), None] for t in TEXTS]
     pairs = Counter(pair for own in tokens for pair in zip(["", *own], own))
     seen, before = Counter(), Counter(word for _, word in pairs)
