@@ -1,9 +1,10 @@
 """Find license notices by diagonal voting.
 
-All rolling word runs of a text are joined with the positions of the same runs in
-known notices. Hits that lie on one diagonal (position in the text less position
-in the notice) vote together, neighbouring diagonals are merged so that a changed
-word does not split a notice, and the words of each span are then compared.
+All rolling word runs of a text are looked up among those of known notices, and
+the ones found are joined with their positions in the notices. Hits that lie on
+one diagonal (position in the text less position in the notice) vote together,
+neighbouring diagonals are merged so that a changed word does not split a notice,
+and the words of each span are then compared.
 """
 
 from __future__ import annotations
@@ -42,7 +43,6 @@ NOTICES = (
     ("all-rights-reserved", "all rights reserved no part of this publication may be reproduced"),
     ("all-rights-reserved", "all rights reserved"),
 )
-RUN_LENGTHS = sorted({min(RUN_WORDS, len(text.split())) for _, text in NOTICES})
 
 
 class Words:
@@ -63,28 +63,45 @@ class Words:
         return [int(i) for i in likely if self[i : i + size] == phrase[:]]
 
 
-def notice_runs(spark: SparkSession) -> DataFrame:
-    """Hash, position and length of every run of the notices; as large as the list of notices."""
+def notice_runs() -> list[tuple[int, int, int, int]]:
+    """Notice, length, position and hash of every run of the notices."""
     rows = []
     for notice, (_, text) in enumerate(NOTICES):
         words = Words(text).hashes
         length = min(RUN_WORDS, len(words))
         runs = run_hashes(words, length).view(np.int64)
         rows += [(notice, length, place, int(run)) for place, run in enumerate(runs)]
-    return spark.createDataFrame(rows, "notice int, length int, place int, run long")
+    return rows
 
 
-def text_runs(texts: pd.Series) -> pd.Series:
-    """For each length that the notices need, the hashes of all runs of a text."""
-    hashes = (Words(text).hashes for text in texts)
-    return pd.Series([[run_hashes(own, length).view(np.int64) for length in RUN_LENGTHS] for own in hashes])
+def shared_runs(texts: pd.Series) -> pd.DataFrame:
+    """Starts and hashes of the runs that a text has in common with any notice.
+
+    Most texts have none, so that next to nothing leaves the task.
+    """
+    known: dict[int, set[int]] = {}
+    for _, length, _, run in notice_runs():
+        known.setdefault(length, set()).add(run)
+    by_length = [(length, np.array(sorted(runs))) for length, runs in known.items()]
+    rows = []
+    for text in texts:
+        words, starts, found = Words(text).hashes, [], []
+        for length, of_notices in by_length:
+            runs = run_hashes(words, length).view(np.int64)
+            nearest = np.searchsorted(of_notices[:-1], runs)
+            at = np.flatnonzero(of_notices[nearest] == runs)
+            starts.append(at)
+            found.append(runs[at])
+        rows.append((np.concatenate(starts), np.concatenate(found)))
+    return pd.DataFrame(rows, columns=["at", "run"])
 
 
 def voted_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, spans``: for every document with votes, notice and words of each likely span."""
-    by_length = docs.select("doc_id", F.explode(F.pandas_udf(text_runs, "array<array<long>>")("text")).alias("runs"))
-    runs = by_length.select("doc_id", F.posexplode("runs").alias("at", "run"))
-    hits = runs.join(F.broadcast(notice_runs(docs.sparkSession)), "run")
+    shared = docs.select("doc_id", F.pandas_udf(shared_runs, "at array<int>, run array<long>")("text").alias("runs"))
+    runs = shared.select("doc_id", F.inline(F.arrays_zip("runs.at", "runs.run")))
+    notices = docs.sparkSession.createDataFrame(notice_runs(), "notice int, length int, place int, run long")
+    hits = runs.join(F.broadcast(notices), "run")
     diagonals = hits.withColumn("diagonal", F.col("at") - F.col("place")).groupBy("doc_id", "notice", "length", "diagonal")
     votes = diagonals.agg(F.min("at").alias("first"), F.max("at").alias("last"))
     order = Window.partitionBy("doc_id", "notice").orderBy("diagonal")

@@ -281,6 +281,13 @@ def test_notice_of_three_words_is_found_by_itself(spark):
     assert [(n.first_word, n.end_word) for n in rows[1].notices] == [(0, 3), (3, 6), (6, 9)]
 
 
+def test_only_runs_of_notices_leave_the_text():
+    texts = ["plain words " * 5000, None, "Made up, 2020. All rights reserved. " + "plain words " * 5000]
+    found = license_scan.shared_runs(pd.Series(texts))
+    assert [list(at) for at in found["at"]] == [[], [], [3]]
+    assert [len(runs) for runs in found["run"]] == [0, 0, 1]
+
+
 def test_url_rules(spark):
     urls = {
         "http://A.Example.NET/en/1?x": "allow", "http://example.net/de/": "block", "https://x.example.com/de/#a": "block",
